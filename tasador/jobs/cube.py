@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tasador.operators.explode import price_points
 from tasador.operators.lookups import (with_make_model, with_range_classes,
@@ -12,7 +11,7 @@ from tasador.operators.selection import (Selection, cascade_filter, filter_by_at
                                          filter_by_ids)
 from tasador.plans import cube as cube_plans
 from tasador.plans.catalog import make_id_for_name
-from tasador.plans.defaults import (busiest_make_by_ads, busiest_make_by_cells,
+from tasador.plans.defaults import (busiest_make_by_ads, busiest_make_by_cells, busiest_make_name,
                                     busiest_model_id, busiest_pair_by_ads, most_frequent_year,
                                     opening_selection)
 from tasador.plans.labelled import write_labelled_ads
@@ -82,8 +81,7 @@ def price_cube_for_make_name(spark: SparkSession, location: str,
                              name: str | None = None, use_default: bool = True) -> DataFrame:
     t = load_tables(spark, location)
     if name is None and use_default:
-        busiest = busiest_make_by_ads(t)
-        name = t.make.where(F.col("make_id") == F.lit(busiest)).agg(F.min("name")).first()[0]
+        name = busiest_make_name(t)
     return cube_plans.price_cube(t, make_id_for_name(t, name))
 
 

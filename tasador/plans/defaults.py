@@ -42,6 +42,13 @@ def busiest_make_by_ads(t: Tables) -> int | None:
     return _most_frequent(ads, ["make_id"], [F.asc("make_id")])
 
 
+def busiest_make_name(t: Tables) -> str | None:
+    """The name of the make id on the most ad rows."""
+    make_id = busiest_make_by_ads(t)
+    row = t.make.where(F.col("make_id") == F.lit(make_id)).agg(F.min("name")).first()
+    return None if row is None else row[0]
+
+
 def busiest_pair_by_ads(t: Tables) -> tuple[int, int] | None:
     """The (make id, model id) pair on the most ad rows (ties: smallest ids)."""
     ads = t.ads.where(F.col("make_id").isNotNull() & F.col("model_id").isNotNull())
