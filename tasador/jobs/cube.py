@@ -23,7 +23,7 @@ AD_ID_COLUMNS = ["ad_id", "make_id", "model_id", "year_manufactured", "km_class_
 
 def scan_ads(spark: SparkSession, location: str) -> DataFrame:
     """The ad table under its declared schema, with ``n_points`` per row."""
-    ads = load_ads(spark, location, with_point_count=True)
+    ads = load_ads(spark, location, with_points=True)
     return ads.select(*AD_ID_COLUMNS, "price_history", "n_points", "tracked_at")
 
 

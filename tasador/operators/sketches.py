@@ -62,3 +62,42 @@ def approx_quantiles_by(df: DataFrame, by: list[str], value: str,
     names = [f"p{int(round(x * 100)):02d}" for x in quantiles]
     return agg.select(*by, "n_points",
                       *[F.col("_q")[i].cast(T.LongType()).alias(n) for i, n in enumerate(names)])
+
+
+# Exact order statistics: narrow a value window with approximate quantiles
+# until few enough values remain, then sort only those.
+SELECT_ACCURACY = 10_000
+SELECT_EXACT_LIMIT = 100_000
+
+
+def exact_kth_smallest(df: DataFrame, column: str, k: int):
+    """The ``k``-th smallest non-NULL value of ``column`` (1-based), exactly.
+
+    Each pass asks Greenwald-Khanna for a bracket around rank ``k`` (merged
+    map-side, no large shuffle), counts the values below and inside it, and
+    keeps only the bracket; a pass shrinks the window by about
+    ``SELECT_ACCURACY / 8``.  Ties are handled by counting, so one value held
+    by a third of all rows ends the search at once.  Only the final window,
+    at most ``SELECT_EXACT_LIMIT`` values, is sorted and brought back.
+    """
+    values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
+    window, below, spread = values, 0, 4.0 / SELECT_ACCURACY
+    while True:
+        n = window.count()
+        if k - below < 1 or k - below > n:
+            raise ValueError(f"rank {k} is outside the {below + n} non-NULL values")
+        if n <= SELECT_EXACT_LIMIT:
+            ordered = window.orderBy("v").limit(k - below).collect()
+            return ordered[-1]["v"]
+        q = (k - below) / n
+        lo_q, hi_q = max(0.0, q - spread), min(1.0, q + spread)
+        a, b = window.agg(F.percentile_approx("v", [lo_q, hi_q], SELECT_ACCURACY)).first()[0]
+        counts = window.agg(F.count_if(F.col("v") < F.lit(a)).alias("lt"),
+                            F.count_if(F.col("v") <= F.lit(b)).alias("le")).first()
+        if below + counts["lt"] < k <= below + counts["le"]:
+            if a == b:
+                return a
+            window = window.where((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b)))
+            below += counts["lt"]
+        else:
+            spread *= 2

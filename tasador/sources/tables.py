@@ -89,21 +89,10 @@ def spread_coarse_input(df: DataFrame) -> DataFrame:
     return df
 
 
-def load_ads(spark: SparkSession, location: str, with_point_count: bool = False,
-             spread: bool = True) -> DataFrame:
-    """The ad table under its declared schema, one row per stored row.
-
-    ``with_point_count`` adds ``n_points``: the array's length, 0 for an empty
-    array and NULL for a NULL one.  ``spread`` applies ``spread_coarse_input``.
-    """
-    path = table_path(location, AD_TABLE)
-    stored = _stored_schema(spark, path)
+def ad_columns(stored: T.StructType) -> list[Column]:
+    """The declared ad columns from a stored schema: checked, widened, in order."""
     _check_columns(AD_TABLE, stored, AD_REQUIRED)
-    present = [c for c in AD_COLUMNS if c in stored.fieldNames()]
-    read_schema = T.StructType([stored[c] for c in present])
-    raw = spark.read.schema(read_schema).parquet(path)
-    if spread:
-        raw = spread_coarse_input(raw)
+    present = set(stored.fieldNames())
     cols = []
     for c in AD_COLUMNS:
         if c == "price_history":
@@ -115,11 +104,34 @@ def load_ads(spark: SparkSession, location: str, with_point_count: bool = False,
             cols.append(_as_long(c, stored[c].dataType))
         else:
             cols.append(F.lit(None).cast(AD_OPTIONAL[c]).alias(c))
+    return cols
+
+
+def ad_read_schema(stored: T.StructType) -> T.StructType:
+    """The stored fields of the declared ad columns: what a scan needs to read."""
+    return T.StructType([stored[c] for c in AD_COLUMNS if c in stored.fieldNames()])
+
+
+def with_point_count(ads: DataFrame) -> DataFrame:
+    return ads.withColumn(
+        "n_points", F.when(F.col("price_history").isNotNull(), F.size("price_history")))
+
+
+def load_ads(spark: SparkSession, location: str, with_points: bool = False,
+             spread: bool = True) -> DataFrame:
+    """The ad table under its declared schema, one row per stored row.
+
+    ``with_points`` adds ``n_points``: the array's length, 0 for an empty
+    array and NULL for a NULL one.  ``spread`` applies ``spread_coarse_input``.
+    """
+    path = table_path(location, AD_TABLE)
+    stored = _stored_schema(spark, path)
+    cols = ad_columns(stored)
+    raw = spark.read.schema(ad_read_schema(stored)).parquet(path)
+    if spread:
+        raw = spread_coarse_input(raw)
     ads = raw.select(*cols)
-    if with_point_count:
-        ads = ads.withColumn(
-            "n_points", F.when(F.col("price_history").isNotNull(), F.size("price_history")))
-    return ads
+    return with_point_count(ads) if with_points else ads
 
 
 def load_dimension(spark: SparkSession, location: str, name: str) -> DataFrame:
