@@ -59,6 +59,7 @@ class Entry:
     build_id: str | None
     built_at: datetime
     rows: int
+    committed_at: datetime | None = None
 
 
 def utc_now() -> datetime:
@@ -105,9 +106,11 @@ class PartitionedStore:
         order = F.struct("committed_at", "commit_id")
         latest = (self.commits().where(F.col("partition_value").isNotNull())
                   .groupBy("partition_value")
-                  .agg(F.max_by(F.struct("build_id", "built_at", "rows"), order).alias("e")))
+                  .agg(F.max_by(F.struct("build_id", "built_at", "rows", "committed_at"),
+                                order).alias("e")))
         return {r["partition_value"]: Entry(r["partition_value"], r["e"]["build_id"],
-                                            r["e"]["built_at"], r["e"]["rows"])
+                                            r["e"]["built_at"], r["e"]["rows"],
+                                            r["e"]["committed_at"])
                 for r in latest.collect()}
 
     def state(self) -> dict:
@@ -133,7 +136,8 @@ class PartitionedStore:
         self._append_json(self.commit_root, rows, COMMIT_SCHEMA)
 
     def unfinished(self) -> set[int]:
-        """Values whose latest started build never committed."""
+        """Values whose latest started build never committed, and that no
+        commit has published since (by wall-clock commit time)."""
         starts = self._read_json(self.start_root, START_SCHEMA)
         commits = self.commits().select("build_id", "partition_value").distinct()
         open_starts = starts.join(commits, ["build_id", "partition_value"], "left_anti")
@@ -143,7 +147,7 @@ class PartitionedStore:
         out = set()
         for r in latest_start.collect():
             entry = manifest.get(r["partition_value"])
-            if entry is None or entry.built_at < r["started_at"]:
+            if entry is None or entry.committed_at < r["started_at"]:
                 out.add(r["partition_value"])
         return out
 
@@ -177,8 +181,7 @@ class PartitionedStore:
         stray = set(counts) - set(values)
         if stray:
             raise ValueError(f"rows for values outside the build: {sorted(stray)[:10]}")
-        self.commit([(v, build_id if counts.get(v, 0) else None, counts.get(v, 0))
-                     for v in values], built_at, meta)
+        self.commit([(v, build_id, counts.get(v, 0)) for v in values], built_at, meta)
 
     def read(self, values: list[int] | None = None) -> DataFrame:
         """The committed rows, optionally of some partition values only."""
