@@ -92,12 +92,18 @@ def exact_kth_smallest(df: DataFrame, column: str, k: int):
         q = (k - below) / n
         lo_q, hi_q = max(0.0, q - spread), min(1.0, q + spread)
         a, b = window.agg(F.percentile_approx("v", [lo_q, hi_q], SELECT_ACCURACY)).first()[0]
-        counts = window.agg(F.count_if(F.col("v") < F.lit(a)).alias("lt"),
-                            F.count_if(F.col("v") <= F.lit(b)).alias("le")).first()
-        if below + counts["lt"] < k <= below + counts["le"]:
-            if a == b:
-                return a
-            window = window.where((F.col("v") >= F.lit(a)) & (F.col("v") <= F.lit(b)))
-            below += counts["lt"]
+        v = F.col("v")
+        c = window.agg(F.count_if(v < F.lit(a)).alias("lt_a"), F.count_if(v <= F.lit(a)).alias("le_a"),
+                       F.count_if(v < F.lit(b)).alias("lt_b"),
+                       F.count_if(v <= F.lit(b)).alias("le_b")).first()
+        rank = k - below
+        if c["lt_a"] < rank <= c["le_a"]:
+            return a
+        if c["lt_b"] < rank <= c["le_b"]:
+            return b
+        if c["le_a"] < rank <= c["lt_b"]:
+            # Strictly between the two ends: both ends' values drop out.
+            window = window.where((v > F.lit(a)) & (v < F.lit(b)))
+            below += c["le_a"]
         else:
             spread *= 2

@@ -18,14 +18,20 @@ from tasador.sources.tables import Tables
 
 # Order in which each level lists its options; ties between equally frequent
 # values go to the first value in this order.
-LISTING_ORDER: dict[str, list[Column]] = {
-    "model": [F.asc("model")],
-    "km_range": [F.asc("km_class_id")],
-    "year": [F.desc("year")],
-    "hp_range": [F.asc("hp_class_id")],
-    "transmission_type": [F.asc("transmission_type")],
-    "fuel_type": [F.asc("fuel_type")],
+# Each entry is (sort column, descending).
+LISTING_ORDER: dict[str, tuple[str, bool]] = {
+    "model": ("model", False),
+    "km_range": ("km_class_id", False),
+    "year": ("year", True),
+    "hp_range": ("hp_class_id", False),
+    "transmission_type": ("transmission_type", False),
+    "fuel_type": ("fuel_type", False),
 }
+
+
+def listing_order(level: str) -> list[Column]:
+    column, descending = LISTING_ORDER[level]
+    return [F.desc(column) if descending else F.asc(column)]
 # The id column that orders a bucket label.
 LEVEL_SORT_ID = {"km_range": "km_class_id", "hp_range": "hp_class_id"}
 
@@ -87,7 +93,7 @@ def busiest_level_value(cube: DataFrame, selection: Selection, level: str):
                       & level_predicate(selection.applied_levels())
                       & F.col(level).isNotNull())
     keys = [level] + ([LEVEL_SORT_ID[level]] if level in LEVEL_SORT_ID else [])
-    return _most_frequent(rows, keys, LISTING_ORDER[level])
+    return _most_frequent(rows, keys, listing_order(level))
 
 
 def opening_selection(t: Tables, depth: int = 1, make_id: int | None = None) -> Selection:
