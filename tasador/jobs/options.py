@@ -9,7 +9,7 @@ from tasador.operators.selection import LEVELS, Selection
 from tasador.plans.catalog import list_makes as catalog_makes
 from tasador.plans.catalog import list_models as catalog_models
 from tasador.plans.catalog import resolve_make_id as catalog_resolve
-from tasador.plans.cube import price_cube
+from tasador.plans.cube import cube_attributes, price_cube
 from tasador.plans.defaults import (busiest_make_by_ads, busiest_make_by_cells, busiest_make_name,
                                     make_label, opening_selection)
 from tasador.sources.tables import load_tables
@@ -37,7 +37,7 @@ def _facet(spark: SparkSession, location: str, level: str,
     t = load_tables(spark, location)
     if selection is None:
         selection = opening_selection(t, depth=LEVELS.index(level))
-    return options.level_options(price_cube(t, selection.make_id), selection, level) \
+    return options.level_options(cube_attributes(t, selection.make_id), selection, level) \
         .select(*columns, "position")
 
 
@@ -73,32 +73,33 @@ def cascade_options(spark: SparkSession, location: str,
     t = load_tables(spark, location)
     if selection is None:
         selection = opening_selection(t, depth=0)
-    return options.cascade_options(price_cube(t, selection.make_id), selection)
+    return options.cascade_options(cube_attributes(t, selection.make_id), selection)
 
 
 def make_model_options(spark: SparkSession, location: str, make_name: str | None = None,
                        use_default: bool = True) -> DataFrame:
     t = load_tables(spark, location)
-    cube = price_cube(t)
     if make_name is None and use_default:
+        cube = price_cube(t)
         make_name = make_label(cube, busiest_make_by_cells(cube))
-    return options.make_model_options(cube, make_name)
+    return options.make_model_options(cube_attributes(t), make_name)
 
 
 def independent_facets(spark: SparkSession, location: str, make_id: int | None = None) -> DataFrame:
     t = load_tables(spark, location)
     if make_id is None:
         make_id = busiest_make_by_cells(price_cube(t))
-    return options.independent_facets(price_cube(t, make_id))
+    return options.independent_facets(cube_attributes(t, make_id))
 
 
 def independent_facets_by_make(spark: SparkSession, location: str) -> DataFrame:
-    return options.independent_facets(price_cube(load_tables(spark, location)), by=("make_id",))
+    return options.independent_facets(cube_attributes(load_tables(spark, location)),
+                                      by=("make_id",))
 
 
 def model_options_by_make(spark: SparkSession, location: str) -> DataFrame:
-    return options.model_options_by_make(price_cube(load_tables(spark, location)))
+    return options.model_options_by_make(cube_attributes(load_tables(spark, location)))
 
 
 def drilldown_option_tree(spark: SparkSession, location: str) -> DataFrame:
-    return options.option_tree(price_cube(load_tables(spark, location)))
+    return options.option_tree(cube_attributes(load_tables(spark, location)))

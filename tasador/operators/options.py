@@ -11,6 +11,9 @@ list.  Levels order their options as the dashboard shows them:
 Lists for several levels (or makes) are built in one pass: each cube row
 emits one tagged struct per list it belongs to (``inline`` of an array with
 NULLs compacted away), and one distinct and one window finish all of them.
+
+The functions take the cube or, cheaper, ``plans.cube.cube_attributes``: the
+cube's distinct attribute combinations, which give the same lists.
 """
 
 from __future__ import annotations
@@ -114,7 +117,12 @@ def option_tree(cube: DataFrame) -> DataFrame:
     For level ``L`` a path is a combination of non-NULL values for the levels
     before ``L`` found together on a cube row; the path columns after it are
     NULL.  Options are numbered within (make, path, level).
+
+    Options ignore days and prices, so the cube is first reduced to its
+    distinct attribute combinations (one partial-aggregated distinct, far
+    fewer rows than cells), and only those are expanded six-fold.
     """
+    combos = cube.select("make_id", *LEVELS, *BUCKET_IDS.values()).distinct()
     tagged = []
     for i, level in enumerate(LEVELS):
         before = LEVELS[:i]
@@ -127,7 +135,7 @@ def option_tree(cube: DataFrame) -> DataFrame:
         tagged.append(F.when(complete, F.struct(
             *path, option["facet"].alias("level"), option["value"].alias("value"),
             option["sort_number"].alias("sort_number"))))
-    options = cube.select("make_id", F.inline(F.array_compact(F.array(*tagged))))
+    options = combos.select("make_id", F.inline(F.array_compact(F.array(*tagged))))
     numbered = number_options(options, ["make_id", *PATH_LEVELS, "level"])
     return numbered.select("make_id", *PATH_LEVELS, "level", "value", "position")
 
@@ -139,7 +147,8 @@ def independent_facets(cube: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     order; NULL values come last.  Empty input gives no rows.
     """
     tagged = [option_struct(level, year_descending=False) for level in INDEPENDENT_FACETS]
-    options = cube.select(*by, F.inline(F.array(*tagged)))
+    combos = cube.select(*by, *INDEPENDENT_FACETS, *BUCKET_IDS.values()).distinct()
+    options = combos.select(*by, F.inline(F.array(*tagged)))
     numbered = number_options(options, [*by, "facet"], nulls_first=False)
     return numbered.select(*by, "facet", "value", "position")
 

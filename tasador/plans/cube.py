@@ -51,6 +51,22 @@ def labelled_ads(t: Tables, make_id: int | None = None, distinct_lookups: bool =
     return with_all_labels(_ads(t, make_id), t, distinct=distinct_lookups)
 
 
+ATTRIBUTE_COLUMNS = [k for k in CUBE_KEYS if k != "day"]
+
+
+def cube_attributes(t: Tables, make_id: int | None = None) -> DataFrame:
+    """The cube's distinct attribute combinations, without days or prices.
+
+    A combination is a cube row's key minus the day.  It occurs in the cube
+    exactly when some ad carrying it has at least one price point, so it is
+    read off the labelled ads directly: no explode and no cell aggregate.
+    Option lists only need these columns.
+    """
+    ads = _ads(t, make_id).where(F.size("price_history") > 0)
+    labelled = with_all_labels(ads, t, distinct=True)
+    return labelled.select(*ATTRIBUTE_COLUMNS).distinct()
+
+
 def enriched_price_points(t: Tables, make_id: int | None = None,
                           distinct_lookups: bool = False) -> DataFrame:
     """One labelled row per price point of every ad that joins all lookups."""

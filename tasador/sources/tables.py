@@ -82,11 +82,13 @@ def spread_coarse_input(df: DataFrame) -> DataFrame:
     row groups would run the scan, joins, explode and partial aggregate in a
     few tasks.  A large table has far more splits than cores and is left as is.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def ad_columns(stored: T.StructType) -> list[Column]:
