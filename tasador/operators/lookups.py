@@ -68,7 +68,5 @@ def with_all_labels(ads: DataFrame, t: Tables, distinct: bool = False) -> DataFr
     """Ads joined to all six lookups, in ``LABELLED_AD_COLUMNS`` order."""
     joined = with_transmission_fuel(
         with_range_classes(with_make_model(ads, t, distinct), t, distinct), t, distinct)
-    cols = [c for c in LABELLED_AD_COLUMNS if c != "year"]
-    cols.insert(5, F.col("year_manufactured").alias("year"))
-    present = set(joined.columns) | {"year"}
-    return joined.select(*[c for c in cols if not isinstance(c, str) or c in present])
+    joined = joined.withColumnRenamed("year_manufactured", "year")
+    return joined.select(*[c for c in LABELLED_AD_COLUMNS if c in joined.columns])

@@ -43,11 +43,6 @@ def approx_distinct_by(df: DataFrame, by: list[str], value: Column, name: str) -
                          F.coalesce("_exact", "_estimate").cast(T.LongType()).alias(name))
 
 
-def cube_row_identity(cube: DataFrame, keys: list[str]) -> Column:
-    """A value that tells cube rows apart: the struct of its keys (NULLs kept)."""
-    return F.struct(*[F.col(k) for k in keys])
-
-
 def approx_quantiles_by(df: DataFrame, by: list[str], value: str,
                         quantiles=(0.1, 0.5, 0.9)) -> DataFrame:
     """Exact count and approximate quantiles of ``value`` per group.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.config import new_run_folder
-from tasador.functions.numeric import truncated_mean
+from tasador.functions.numeric import truncate_to_int
 from tasador.operators.selection import LEVELS, Selection, cascade_filter
 from tasador.operators.series import (chart_rows, daily_mean, ordered_by_day, price_band,
                                       smooth, with_axis_label)
@@ -24,10 +24,6 @@ from tasador.sources.tables import Tables
 
 BY_MODEL = ("make_id", "model")
 
-LEVEL_TYPES = {"model": T.StringType(), "km_range": T.StringType(), "year": T.LongType(),
-               "hp_range": T.StringType(), "transmission_type": T.StringType(),
-               "fuel_type": T.StringType()}
-
 
 def series_for(cube: DataFrame, selection: Selection) -> DataFrame:
     """Daily series of a selection over a cube (all makes or just its own)."""
@@ -104,26 +100,26 @@ def write_chart_data(cube: DataFrame, path: str | None = None) -> DataFrame:
 def all_selection_series(cube: DataFrame) -> DataFrame:
     """The series of every reachable selection, at every depth, in one pass.
 
-    Each cube row stands in up to six selections: its first ``depth`` level
-    values, for each depth whose values are all non-NULL.  ``inline`` emits
-    those, and one aggregate keyed by (selection, depth, day) computes every
-    series, so the cube is read once.
+    One ``GROUPING SETS`` aggregate over the cube: the set for depth ``d`` is
+    (make, first ``d`` levels, day).  Spark's Expand feeds each cell to the six
+    sets and a single partial/final aggregate computes every series, so the
+    cube is read once.  Within a set, an included level holding a real NULL is
+    not a selection, so those groups are dropped; ``grouping_id`` tells which
+    levels a row's set included.
     """
-    candidates = []
-    for depth in range(1, len(LEVELS) + 1):
-        chosen = LEVELS[:depth]
-        complete = F.lit(True)
-        for level in chosen:
-            complete = complete & F.col(level).isNotNull()
-        candidates.append(F.when(complete, F.struct(
-            *[(F.col(level) if level in chosen else F.lit(None).cast(LEVEL_TYPES[level])).alias(level)
-              for level in LEVELS],
-            F.lit(depth).alias("depth"))))
-    selections = cube.select("make_id", "day", "price",
-                             F.inline(F.array_compact(F.array(*candidates))))
-    keys = ["make_id", *LEVELS, "depth"]
-    return (selections.groupBy(*keys, "day").agg(truncated_mean("price").alias("price"))
-                      .select(*keys, "day", "price"))
+    sets = [["make_id", *LEVELS[:depth], "day"] for depth in range(1, len(LEVELS) + 1)]
+    grouped = cube.groupingSets(sets, "make_id", *LEVELS, "day").agg(
+        F.avg("price").alias("mean"), F.grouping_id().alias("set_bits"))
+    keep, excluded = F.lit(True), F.lit(0)
+    for i, level in enumerate(LEVELS):
+        # Bits follow the grouping columns, make_id highest and day lowest;
+        # a set bit marks a level left out of the row's set.
+        bit = F.shiftright(F.col("set_bits"), len(LEVELS) - i).bitwiseAND(F.lit(1))
+        keep = keep & ~((bit == 0) & F.col(level).isNull())
+        excluded = excluded + bit
+    depth = (F.lit(len(LEVELS)) - excluded).cast(T.IntegerType())
+    return grouped.where(keep).select("make_id", *LEVELS, depth.alias("depth"), "day",
+                                      truncate_to_int(F.col("mean")).alias("price"))
 
 
 def make_daily_price(cube: DataFrame) -> DataFrame:

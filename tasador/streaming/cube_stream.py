@@ -32,7 +32,7 @@ from tasador.operators.options import model_options_by_make
 from tasador.plans.cube import cube_from_totals, labelled_cell_totals
 from tasador.plans.dashboard import series_by_model
 from tasador.plans.quality import dropped_ads, fault_counts
-from tasador.plans.store import STORE_SORT, IncrementalCube
+from tasador.plans.store import IncrementalCube
 from tasador.sources.schemas import AD_SCHEMA
 from tasador.sources.store import PartitionedStore
 from tasador.sources.tables import (AD_TABLE, LOOKUPS, Tables, _stored_schema, ad_columns,
