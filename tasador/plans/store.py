@@ -27,7 +27,7 @@ from tasador.sources.store import PartitionedStore, utc_now
 from tasador.sources.tables import Tables
 
 FRESH_SECONDS = 3600
-# Within a make, stored files are sorted by model and day so a reader that
+# Within a make, stored rows are sorted by model and day so a reader that
 # filters on them skips row groups.
 STORE_SORT = ("model", "day")
 

@@ -158,9 +158,10 @@ class PartitionedStore:
 
         Every value in ``values`` is published, with 0 rows when ``df`` holds
         none of it, so a value that became empty stops being read.  Rows are
-        range-partitioned on the partition column and ``sort_within`` before
-        the write: a hot value spreads over many tasks and small values share
-        one, each producing a few well-sized files.
+        rebalanced on the partition column before the write: AQE splits a hot
+        value's partition into several and merges small ones, so files stay
+        well sized without a sampling pass over the input.  Within a task rows
+        are sorted by ``sort_within`` so readers can skip row groups.
         """
         built_at = built_at or utc_now()
         build_id = uuid.uuid4().hex
@@ -169,7 +170,8 @@ class PartitionedStore:
             self._append_json(self.start_root,
                               [(build_id, utc_now(), v) for v in values], START_SCHEMA)
         path = f"{self.data_root}/build_id={build_id}"
-        ordered = df.repartitionByRange(self.partition, *self.sort_within)
+        ordered = (df.hint("rebalance", self.partition)
+                     .sortWithinPartitions(self.partition, *self.sort_within))
         ordered.write.partitionBy(self.partition).parquet(path)
         counts = {}
         try:
