@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,8 +142,12 @@ class IncrementalCube:
         latest = ads.agg(F.max("tracked_at")).first()[0]
         meta = {"merged_through": max(through, latest).isoformat() if latest else through.isoformat(),
                 "nulls_merged": True}
-        touched = self.merge(labelled_cell_totals(t, ads), meta)
-        return touched
+        # The delta is used twice (touched makes, then the merge): keep it.
+        delta = labelled_cell_totals(t, ads).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return self.merge(delta, meta)
+        finally:
+            delta.unpersist()
 
     def totals(self) -> DataFrame:
         return self.store.read()
