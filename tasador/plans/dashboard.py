@@ -90,10 +90,13 @@ CHART_SCHEMA = T.StructType([
 
 
 def write_chart_data(cube: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the chart rows of every model as a table and read it back."""
+    """Write the chart rows of every model as a table, partitioned by make
+    (rebalanced first so each make gets a few well-sized files), and read it
+    back."""
     spark = cube.sparkSession
     path = path or new_run_folder(spark, "chart_data")
-    chart_data_by_model(cube).write.partitionBy("make_id").parquet(path)
+    (chart_data_by_model(cube).hint("rebalance", "make_id")
+        .write.partitionBy("make_id").parquet(path))
     return spark.read.schema(CHART_SCHEMA).parquet(path).select(*CHART_SCHEMA.fieldNames())
 
 

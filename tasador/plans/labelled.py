@@ -1,10 +1,11 @@
 """The denormalized ad table, written once for the cube and other jobs.
 
 Joining the six lookups is the same for every job that groups by labels, so
-it can be done once and stored.  The write is a map-only job (a scan and
-broadcast joins, no shuffle), so a hot make cannot skew it: each task writes
-the makes it happens to read.  Partitioning by ``make_id`` lets later jobs that
-filter on a make read only that make's files.
+it can be done once and stored.  The joins are broadcast (no shuffle); the
+rows then go through a ``rebalance`` on the make before the partitioned
+write, so each make lands in a few well-sized files instead of one small
+file per task, and AQE splits a hot make over several tasks.  Partitioning by
+``make_id`` lets later jobs that filter on a make read only that make's files.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ def write_labelled_ads(t: Tables, path: str | None = None) -> DataFrame:
     """
     spark = t.spark
     path = path or new_run_folder(spark, "labelled_ads")
-    with_all_labels(t.ads, t).write.partitionBy("make_id").parquet(path)
+    (with_all_labels(t.ads, t).hint("rebalance", "make_id")
+        .write.partitionBy("make_id").parquet(path))
     return read_labelled_ads(spark, path)
 
 
