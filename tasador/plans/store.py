@@ -8,8 +8,9 @@ published atomically (see ``tasador.sources.store``).
 
 ``IncrementalCube`` keeps exact cell totals (sum and count of prices) rather
 than rounded means, so rows tracked after its last run can be merged in:
-only the makes those rows touch are rewritten, every touched cell gets the
-exact mean of all its points, untouched cells keep their stored values.
+only the (make, period) parts those rows touch are rewritten, every touched
+cell gets the exact mean of all its points, untouched cells keep their
+stored values.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.operators.series import daily_mean, ordered_by_day
@@ -93,39 +95,82 @@ class CubeStore:
         return ordered_by_day(daily_mean(cascade_filter(cube, selection)))
 
 
+# The incremental cube is stored in (make, period) parts so that new rows
+# rewrite only the periods they touch: part = make_id * PART_SPAN + period
+# index (0 for a NULL day; periods of PART_MONTHS months counted from 1900,
+# clipped into the span, which keeps every part inside its make's range).
+# A year suits tables of up to some terabytes per make and year; larger
+# tables can use shorter periods.
+PART_SPAN = 10_000
+PART_MONTHS = 12
+CELL_PART_SCHEMA = T.StructType(list(CELL_TOTALS_SCHEMA.fields)
+                                + [T.StructField("cell_part", T.LongType())])
+
+
+def cell_part(make_id: Column | str = "make_id", day: Column | str = "day") -> Column:
+    make_id = F.col(make_id) if isinstance(make_id, str) else make_id
+    day = F.col(day) if isinstance(day, str) else day
+    months = (F.year(day) - F.lit(1900)) * F.lit(12) + F.month(day) - F.lit(1)
+    period = F.floor(months / F.lit(PART_MONTHS)) + F.lit(1)
+    index = F.coalesce(F.least(F.greatest(period, F.lit(1)), F.lit(PART_SPAN - 1)), F.lit(0))
+    return make_id * F.lit(PART_SPAN) + index.cast(T.LongType())
+
+
+def part_make(part: int) -> int:
+    return part // PART_SPAN
+
+
 class IncrementalCube:
-    """Exact cell totals kept current by merging newly tracked rows."""
+    """Exact cell totals kept current by merging newly tracked rows.
+
+    Cells are stored in (make, period) parts: merging a batch rewrites only
+    the parts its cells fall in, however large the rest of the make is.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.store = PartitionedStore(spark, root, CELL_TOTALS_SCHEMA, "make_id", STORE_SORT)
+        self.store = PartitionedStore(spark, root, CELL_PART_SCHEMA, "cell_part", STORE_SORT)
 
     def state(self) -> dict:
         return self.store.state()
 
+    def _parts(self, df: DataFrame) -> list[int]:
+        return sorted(r["cell_part"] for r in df.select("cell_part").distinct().collect())
+
     def build(self, t: Tables, cutoff: datetime) -> None:
         """Start the store from the ad rows tracked at or before ``cutoff``."""
         ads = t.ads.where(F.col("tracked_at") <= F.lit(cutoff))
-        totals = labelled_cell_totals(t, ads)
-        self.store.write(totals, make_ids(t),
-                         meta={"merged_through": cutoff.isoformat(), "nulls_merged": False})
+        totals = (labelled_cell_totals(t, ads).withColumn("cell_part", cell_part())
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            self.store.write(totals, self._parts(totals),
+                             meta={"merged_through": cutoff.isoformat(), "nulls_merged": False})
+        finally:
+            totals.unpersist()
 
     def merge(self, delta: DataFrame, meta: dict) -> list[int]:
-        """Add ``delta`` cell totals into the stored cells of the makes it touches.
+        """Add ``delta`` cell totals into the stored cells of the parts it touches.
 
         Old and new totals of one cell are summed (a union and one grouped
-        aggregate; NULL keys group like any value), and the touched makes are
+        aggregate; NULL keys group like any value), and the touched parts are
         published with ``meta`` in one commit.  Returns the touched makes.
         """
-        touched = sorted(r["make_id"] for r in delta.select("make_id").distinct().collect())
-        if not touched:
+        delta = delta.select(*CELL_TOTALS_SCHEMA.fieldNames()).withColumn("cell_part", cell_part())
+        parts = self._parts(delta)
+        if not parts:
             return []
-        old = self.store.read(touched)
-        merged = (old.unionByName(delta.select(*CELL_TOTALS_SCHEMA.fieldNames()))
-                     .groupBy(*CUBE_KEYS)
+        old = self.store.read(parts)
+        merged = (old.unionByName(delta)
+                     .groupBy(*CUBE_KEYS, "cell_part")
                      .agg(F.sum("price_sum").alias("price_sum"),
                           F.sum("price_points").alias("price_points")))
-        self.store.write(merged, touched, meta=meta)
-        return touched
+        self.store.write(merged, parts, meta=meta)
+        return sorted({part_make(p) for p in parts})
+
+    def make_totals(self, makes: list[int]) -> DataFrame:
+        """Stored cell totals of some makes: every part in their ranges."""
+        wanted = set(makes)
+        parts = [p for p in self.store.manifest() if part_make(p) in wanted]
+        return self.store.read(parts).drop("cell_part")
 
     def upsert(self, t: Tables) -> list[int]:
         """Merge every ad row not yet merged: tracked after the watermark, and
@@ -150,8 +195,8 @@ class IncrementalCube:
             delta.unpersist()
 
     def totals(self) -> DataFrame:
-        return self.store.read()
+        return self.store.read().drop("cell_part")
 
     def cube(self) -> DataFrame:
         """The stored cells as cube rows: exact mean, rounded half away from zero."""
-        return cube_from_totals(self.store.read())
+        return cube_from_totals(self.totals())

@@ -5,9 +5,10 @@ The ad table is read with Structured Streaming's file source; the lookups
 are static.  Each micro-batch goes through ``foreachBatch``:
 
 1. its points are summed per cell (``labelled_cell_totals``) and merged into
-   the exact cell totals of ``IncrementalCube`` -- only the makes the batch
-   touches are rewritten, and a cell's price is always the rounded mean of
-   all its points so far, never a mean of earlier rounded values;
+   the exact cell totals of ``IncrementalCube`` -- only the (make, period)
+   parts the batch touches are rewritten, and a cell's price is always the
+   rounded mean of all its points so far, never a mean of earlier rounded
+   values;
 2. the daily series and the model drop-down of the touched makes are
    recomputed from those cells and published;
 3. the batch's dropped rows are appended to a quarantine table, from which
@@ -135,7 +136,7 @@ def process_batch(stores: CubeStreamStores, lookups: Tables, outputs: tuple[str,
                 stores.cells.merge(delta, meta)
             delta.unpersist()
         if touched:
-            cube = cube_from_totals(stores.cells.totals().where(F.col("make_id").isin(touched)))
+            cube = cube_from_totals(stores.cells.make_totals(touched))
             if "series" in outputs and not _done(stores.series, batch_id):
                 stores.series.write(series_by_model(cube), touched, meta=meta)
             if "model_options" in outputs and not _done(stores.model_options, batch_id):
