@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around.  AQE re-plans joins and coalesces
 # shuffle partitions at run time; skew-join splitting handles a hot make.
@@ -34,22 +36,41 @@ def build_session(master: str = "local[*]", app_name: str = "tasador",
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for written tables and checkpoints.
+    """The standing folder, shared by all machines, where jobs keep their tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    When neither is set, the SQL warehouse folder is used, which a cluster
-    also keeps on shared storage, and it is registered as the checkpoint
-    folder so that ``DataFrame.checkpoint()`` works too.
+    It is the folder that ``spark.checkpoint.dir`` names, so every session of a
+    cluster finds the same tables.  A session on one machine may leave the
+    setting out; it then uses the SQL warehouse folder.  On a cluster a missing
+    setting is an error: a local folder would differ from machine to machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+        if not runs_on_one_machine(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tasador"
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def new_run_folder(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the shared root for one run's output tables."""
     return f"{shared_root(spark)}/tasador/{kind}/run-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the cluster's checkpoint folder and go on from the files.
+
+    Later steps then survive the loss of executors without recomputing what
+    came before, and a loop's plan stays short.  Spark removes the files once
+    the result is no longer referenced, where it is set to do so.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not runs_on_one_machine(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
+        spark.sparkContext.setCheckpointDir(configured or tempfile.mkdtemp(prefix="run-"))
+    return df.checkpoint()
