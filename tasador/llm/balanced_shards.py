@@ -15,30 +15,32 @@ from pyspark.sql import functions as F
 from tasador.config import checkpointed
 from tasador.llm.row_numbers import PARTS, numbered
 
-#: Movers to one shard are admitted in so many steps, ordered by a hash of their link.
-STEPS = 4096
+#: Movers to one shard are admitted in steps: small groups first, since large ones have to
+#: be split anyway if they don't fit.  Groups of like size are told apart by a hash.
+STEP = "cast(log2(members) AS int) * 64 + pmod(xxhash64(link), 64)"
 
 
-def propagate(nodes: DataFrame, shards: int, quota: int) -> tuple[DataFrame, int]:
+def propagate(nodes: DataFrame, shards: int, quota: int, turn: int) -> tuple[DataFrame, int]:
     """One round over linked ``nodes`` (link, shard, ...): the nodes after it, and how many moved."""
     held = {r["shard"]: r["count"] for r in nodes.groupBy("shard").count().collect()}
     room = F.array(*[F.lit(max(0, quota - held.get(s, 0))) for s in range(shards)])
     near = nodes.groupBy("link", "shard").count()
     open_shards = F.when(room[F.col("shard")] > 0, F.struct("count", F.xxhash64("link", "shard"), "shard"))
     around = near.groupBy("link").agg(
-        F.max(open_shards)["shard"].alias("best"),
+        F.max(open_shards)["shard"].alias("best"), F.sum("count").alias("members"),
         F.map_from_entries(F.collect_list(F.struct("shard", "count"))).alias("near"))
-    wishes = (nodes.join(around, "link")
+    # Of two equal shards the one with room wins, else one drawn by hash for all of a link.
+    wishes = (nodes.join(around, "link").withColumn("full", room[F.col("shard")] == 0)
               .withColumn("wish", F.expr(
-                  "if(near[best] > near[shard] OR near[best] = near[shard] "
-                  "AND xxhash64(link, best) > xxhash64(link, shard), best, NULL)"))
-              .withColumn("step", F.pmod(F.xxhash64("link"), F.lit(STEPS))).drop("near", "best"))
+                  "if(best <> shard AND (near[best] > near[shard] OR near[best] = near[shard] "
+                  "AND (full OR xxhash64(link, best) > xxhash64(link, shard))), best, NULL)"))
+              .withColumn("step", F.expr(STEP)).drop("near", "best", "full", "members"))
     # How much of each step a shard can take: all, none, or a share of one.
     asked = wishes.where("wish IS NOT NULL").groupBy("wish", "step").count()
     before = Window.partitionBy("wish").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
     left = room[F.col("wish")] - F.coalesce(F.sum("count").over(before), F.lit(0))
     admitted = asked.select("wish", "step", (left / F.col("count")).alias("share")).where("share > 0")
-    chance = F.xxhash64("doc_id", F.lit(7)) / F.lit(2.0**64) + 0.5
+    chance = F.xxhash64("doc_id", F.lit(turn)) / F.lit(2.0**64) + 0.5
     moved = (wishes.join(admitted, ["wish", "step"], "left")
              .withColumn("moves", F.coalesce(chance < F.col("share"), F.lit(False)))
              .withColumn("shard", F.when(F.col("moves"), F.col("wish")).otherwise(F.col("shard"))))
@@ -86,8 +88,8 @@ def balanced_shards(items: DataFrame, shards: int = 8, rounds: int = 12) -> Data
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")))
     linked, single = nodes.where("linked"), nodes.where("NOT linked")
     quota = nodes.count() // shards
-    for _ in range(rounds):
-        linked, moves = propagate(linked, shards, quota)
+    for turn in range(rounds):
+        linked, moves = propagate(linked, shards, quota, turn)
         if not moves:
             break
     return evened(linked.unionByName(single), shards).select(*kept, "shard", "slot")

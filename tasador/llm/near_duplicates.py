@@ -212,16 +212,18 @@ def remaining_links(apart: DataFrame, classes: DataFrame, sets: DataFrame, how:
 
 def class_links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
     """Verified links (a, b) that connect all similar classes found in common buckets."""
-    members = classes.select("class_no", "n_shingles", "copies", F.posexplode("bands").alias("band", "bucket"))
+    members = classes.select("class_no", F.posexplode("bands").alias("band", "bucket"))
+    # Most buckets hold one class; nothing but their keys is moved.
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    members = checkpointed(members.join(shared, "bucket", "left_semi"))
     # Any class can be the hub; one with many copies has most others around it.
     weight = F.col("copies") + F.xxhash64("class_no") / F.lit(2.0**64)
-    hubs = (members.groupBy("bucket").agg(F.max_by("class_no", weight).alias("hub"), F.count("*").alias("size"))
-            .where("size > 1").select("bucket", "hub"))
-    members = checkpointed(members.join(hubs, "bucket").drop("copies"))
+    hubs = (members.join(classes.select("class_no", "copies"), "class_no")
+            .groupBy("bucket").agg(F.max_by("class_no", weight).alias("hub")))
     sets = checkpointed(full_sets(docs, classes.join(members, "class_no", "left_semi"), how))
-    with_hub = members.where("class_no <> hub").select(F.col("class_no").alias("a"), F.col("hub").alias("b"))
+    with_hub = members.join(hubs, "bucket").where("class_no <> hub").select(F.col("class_no").alias("a"), F.col("hub").alias("b"))
     links = checkpointed(confirmed(likely(with_hub.distinct(), classes, how), sets, how))
-    apart = still_apart(members, links)
+    apart = still_apart(members.join(classes.select("class_no", "n_shingles"), "class_no"), links)
     return links.unionByName(remaining_links(apart, classes, sets, how))
 
 

@@ -86,14 +86,12 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counts: DataFrame, how: Training) -> Vocabulary:
-        top = counts.orderBy(F.desc("n"), "word").limit(how.listed).collect()
+        # The end comes first, so that it always is a unit of the model.
+        last = F.col("word") == F.lit(END)
+        top = [*counts.where(last).collect(),
+               *counts.where(~last).orderBy(F.desc("n"), "word").limit(how.listed - 1).collect()]
         listed, n = [bytes(r["word"]) for r in top], np.array([r["n"] for r in top], np.int64)
         units = min(how.units, len(listed))
-        if END in listed[units:] and units:
-            # The end of the text is always a unit.
-            at = listed.index(END)
-            listed.insert(units - 1, listed.pop(at))
-            n = np.concatenate([n[:units - 1], n[at:at + 1], n[units - 1:at], n[at + 1:]])
         size, different = np.zeros(256, np.int64), np.zeros(256, np.int64)
         ending = F.hex(F.substring("word", -1, 1))
         for r in counts.groupBy(ending.alias("e")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
@@ -130,7 +128,7 @@ def by_length(texts: list[np.ndarray]) -> np.ndarray:
 def trained(texts: DataFrame, vocabulary: Vocabulary, how: Training) -> tuple[Weights, Layout]:
     """Weights after one pass over ``texts`` (text, turn), averaged over all tasks in each turn."""
     layout, counts = vocabulary.layout(how)
-    weights, end = first_weights(layout, counts), vocabulary.listed.index(END)
+    weights = first_weights(layout, counts)
     shapes = {name: value.shape for name, value in weights.items()}
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
     for turn in range(how.turns):
@@ -143,7 +141,7 @@ def trained(texts: DataFrame, vocabulary: Vocabulary, how: Training) -> tuple[We
             def flush() -> None:
                 for k in range(0, len(waiting), how.lanes):
                     part = waiting[k:k + how.lanes]
-                    learner.learn([part[i] for i in by_length(part)], end)
+                    learner.learn([part[i] for i in by_length(part)], 0)
                 waiting.clear()
 
             for batch in batches:
@@ -202,7 +200,6 @@ def scored(docs: DataFrame, held_out: Column, how: Training = Training()) -> Dat
     vocabulary = Vocabulary.of(counts, how) if totals["n"] else untaught(how)
     weights, layout = trained(training, vocabulary, how)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
-    end = vocabulary.listed.index(END)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known, w = shared.value
@@ -224,7 +221,7 @@ def scored(docs: DataFrame, held_out: Column, how: Training = Training()) -> Dat
             order = by_length(texts)
             for k in range(0, len(order), 4 * how.lanes):
                 part = order[k:k + 4 * how.lanes]
-                for i, log in zip(part, log_chances(w, layout, [texts[i] for i in part], end) / math.log(10)):
+                for i, log in zip(part, log_chances(w, layout, [texts[i] for i in part], 0) / math.log(10)):
                     rows[i][5] += log
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in SCORED.split(", ")])
 

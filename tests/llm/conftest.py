@@ -1,0 +1,13 @@
+"""Small tables of texts for the corpus operations; all texts are made up."""
+
+from __future__ import annotations
+
+import pytest
+
+@pytest.fixture(scope="session")
+def make_docs(spark):
+    """Documents from (doc_id, text, source), with a column that clashes with results."""
+    def make(rows):
+        return spark.createDataFrame([(i, t, s, "own") for i, t, s in rows],
+                                     "doc_id long, text string, source string, kept string")
+    return make
