@@ -87,18 +87,18 @@ def price_estimates(cube: DataFrame) -> DataFrame:
     return score_cells(fit_price_model(cube), cube)
 
 
-# Forecast settings: fit on the last FIT_DAYS days of each series and extend
-# it HORIZON_DAYS days past its last day.
-FIT_DAYS = 56
+# Forecast settings: a day counts half as much as one HALF_LIFE_DAYS later, and
+# each series is extended HORIZON_DAYS days past its last day.
+HALF_LIFE_DAYS = 28
 HORIZON_DAYS = 28
 
 
-def forecast_by_model(series: DataFrame, fit_days: int = FIT_DAYS,
+def forecast_by_model(series: DataFrame, half_life_days: int = HALF_LIFE_DAYS,
                       horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Linear-trend forecast of each (make, model) daily series.
 
-    Fit by least squares on the series' last ``fit_days`` days (from sums, so
-    one aggregate); a series with a single usable day stays flat.  Returns one
+    Fit by least squares on all days, weighted by age (from sums, so one
+    aggregate); a series with a single usable day stays flat.  Returns one
     row per series and future day with the forecast and a band of two
     residual standard deviations.
     """
@@ -106,23 +106,24 @@ def forecast_by_model(series: DataFrame, fit_days: int = FIT_DAYS,
     usable = series.where(F.col("day").isNotNull() & F.col("price").isNotNull())
     last = usable.groupBy(*keys).agg(F.max("day").alias("last_day"))
     recent = (usable.join(last, keys)
-                    .where(F.col("day") > F.date_sub("last_day", fit_days))
                     .select(*keys, "last_day",
                             F.datediff("day", "last_day").cast("double").alias("t"),
-                            F.col("price").cast("double").alias("y")))
+                            F.col("price").cast("double").alias("y"))
+                    .withColumn("w", F.pow(F.lit(2.0), F.col("t") / half_life_days)))
     sums = recent.groupBy(*keys, "last_day").agg(
-        F.count(F.lit(1)).cast("double").alias("n"), F.sum("t").alias("st"),
-        F.sum("y").alias("sy"), F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("y") * F.col("y")).alias("syy"))
+        F.count(F.lit(1)).cast("double").alias("days"), F.sum("w").alias("n"),
+        *[F.sum(F.expr(f"w * {term}")).alias(name) for name, term in
+          (("st", "t"), ("sy", "y"), ("sty", "t * y"), ("stt", "t * t"), ("syy", "y * y"))])
     denominator = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denominator > 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy"))
+    slope = F.when((F.col("days") > 1) & (denominator > 0), (F.col("n") * F.col("sty") - F.col("st") * F.col("sy"))
                    / denominator).otherwise(F.lit(0.0))
     fitted = sums.withColumn("slope", slope).withColumn(
         "intercept", (F.col("sy") - F.col("slope") * F.col("st")) / F.col("n"))
     # Residual sum of squares from the same sums.
     sse = (F.col("syy") - F.col("intercept") * F.col("sy") - F.col("slope") * F.col("sty"))
     fitted = fitted.withColumn(
-        "residual_sd", F.when(F.col("n") > 2, F.sqrt(F.greatest(F.lit(0.0), sse) / (F.col("n") - 2)))
+        "residual_sd", F.when(F.col("days") > 2, F.sqrt(F.greatest(F.lit(0.0), sse) / F.col("n")
+                                                        * F.col("days") / (F.col("days") - 2)))
                         .otherwise(F.lit(0.0)))
     ahead = fitted.select(*keys, "last_day", "slope", "intercept", "residual_sd",
                           F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("h"))

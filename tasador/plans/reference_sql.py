@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file beside this module computes one query's result over
 the seven tables as views under their stored names, with the same default
-parameters.  Shared pieces are spliced in by name (``@price_cube@``).
+parameters.  Shared pieces are spliced in by name (``@opening_selection@``).
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-SHARED = ("price_cube", "opening_selection", "busiest_make_by_ads")
+SHARED = ("opening_selection", "busiest_make_by_ads")
+# Statements about the cube read it from a table of this name, which the caller provides.
+CUBE = "SELECT * FROM price_cube"
 # Queries whose result equals another query's (a stored, merged or streamed
 # form of the same table).
 SAME_AS = {
@@ -32,12 +34,19 @@ def _body(name: str) -> str:
 
 def reference_sql(name: str) -> str:
     """The DuckDB statement for query ``name``, shared pieces spliced in."""
-    text = _body(SAME_AS.get(name, name))
+    name = SAME_AS.get(name, name)
+    text = CUBE if name == "price_cube" else _body(name).replace("@price_cube@", CUBE)
     for piece in SHARED:
         text = text.replace(f"@{piece}@", _body(piece))
     return text
 
 
 def reference_names() -> list[str]:
-    names = [p.stem for p in HERE.glob("*.sql") if p.stem not in SHARED or p.stem == "price_cube"]
-    return sorted(set(names) | set(SAME_AS))
+    """Every query that has a statement."""
+    names = [p.stem for p in HERE.glob("*.sql") if p.stem not in SHARED]
+    return sorted({*names, *SAME_AS, "price_cube"})
+
+
+def reads_cube(name: str) -> bool:
+    """Whether the statement needs the table of the cube beside the stored tables."""
+    return "price_cube" in reference_sql(name)

@@ -15,10 +15,11 @@ stored values.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,6 +129,8 @@ class IncrementalCube:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.untimed_root = f"{root.rstrip('/')}/untimed"
         self.store = PartitionedStore(spark, root, CELL_PART_SCHEMA, "cell_part", STORE_SORT)
 
     def state(self) -> dict:
@@ -138,12 +141,14 @@ class IncrementalCube:
 
     def build(self, t: Tables, cutoff: datetime) -> None:
         """Start the store from the ad rows tracked at or before ``cutoff``."""
+        # Kept as an instant, since sessions may run in different time zones.
+        through = self.spark.range(1).select(F.unix_micros(F.lit(cutoff).cast("timestamp"))).first()[0]
         ads = t.ads.where(F.col("tracked_at") <= F.lit(cutoff))
         totals = (labelled_cell_totals(t, ads).withColumn("cell_part", cell_part())
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
             self.store.write(totals, self._parts(totals),
-                             meta={"merged_through": cutoff.isoformat(), "nulls_merged": False})
+                             meta={"merged_through_micros": through, "untimed": []})
         finally:
             totals.unpersist()
 
@@ -172,27 +177,41 @@ class IncrementalCube:
         parts = [p for p in self.store.manifest() if part_make(p) in wanted]
         return self.store.read(parts).drop("cell_part")
 
+    def untimed_surplus(self, ads: DataFrame, merged: list[str]) -> DataFrame:
+        """Rows without a tracking time that no earlier merge has taken.
+
+        Such rows cannot be placed after a watermark.  Each merge therefore leaves
+        the hash and number of those it took; only rows beyond that number are new.
+        """
+        rows = ads.where(F.col("tracked_at").isNull()).withColumn("row_hash", F.xxhash64(*ads.columns))
+        rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("row_hash").orderBy("row_hash")))
+        if not merged:
+            return rows
+        taken = (self.spark.read.parquet(*[f"{self.untimed_root}/{name}" for name in merged])
+                 .groupBy("row_hash").agg(F.sum("taken").alias("taken")))
+        return rows.join(taken, "row_hash", "left").where("copy > coalesce(taken, 0)").drop("taken")
+
     def upsert(self, t: Tables) -> list[int]:
-        """Merge every ad row not yet merged: tracked after the watermark, and
-        rows without a tracking time the first time round.  A rerun with no new
-        rows changes nothing."""
+        """Merge every ad row not yet merged: those tracked after the watermark, and
+        new ones without a tracking time.  A rerun with no new rows changes nothing."""
         state = self.state()
-        if "merged_through" not in state:
+        if "merged_through_micros" not in state:
             raise ValueError("the incremental cube has not been built yet")
-        through = datetime.fromisoformat(state["merged_through"])
-        new_rows = F.col("tracked_at") > F.lit(through)
-        if not state.get("nulls_merged"):
-            new_rows = new_rows | F.col("tracked_at").isNull()
-        ads = t.ads.where(new_rows)
-        latest = ads.agg(F.max("tracked_at")).first()[0]
-        meta = {"merged_through": max(through, latest).isoformat() if latest else through.isoformat(),
-                "nulls_merged": True}
+        through, merged = state["merged_through_micros"], state["untimed"]
+        late = t.ads.where(F.col("tracked_at") > F.timestamp_micros(F.lit(through)))
+        latest = late.agg(F.max(F.unix_micros("tracked_at"))).first()[0]
+        name = f"run-{uuid.uuid4().hex}"
+        surplus = self.untimed_surplus(t.ads, merged).persist(StorageLevel.MEMORY_AND_DISK)
+        surplus.groupBy("row_hash").agg(F.count("*").alias("taken")).write.parquet(f"{self.untimed_root}/{name}")
+        meta = {"merged_through_micros": max(through, latest or through), "untimed": [*merged, name]}
+        ads = late.unionByName(surplus.select(*t.ads.columns))
         # The delta is used twice (touched makes, then the merge): keep it.
         delta = labelled_cell_totals(t, ads).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self.merge(delta, meta)
         finally:
             delta.unpersist()
+            surplus.unpersist()
 
     def totals(self) -> DataFrame:
         return self.store.read().drop("cell_part")

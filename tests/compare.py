@@ -8,6 +8,8 @@ from datetime import date, datetime
 
 import duckdb
 
+from plain_cells import add_plain_tables
+
 TABLES = ("ad_tracker_history", "make", "model", "km_class", "hp_class", "transmission_type",
           "fuel_type")
 
@@ -17,6 +19,7 @@ def duckdb_with_tables(location: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{location}/{name}.parquet')")
+    add_plain_tables(con, location)
     return con
 
 

@@ -36,7 +36,8 @@ def test_forecast_matches_least_squares(spark):
     series = spark.createDataFrame(rows, "make_id bigint, model string, day date, price int")
     got = {(r.make_id, r.days_ahead): r.forecast for r in forecast_by_model(series).collect()}
     t = np.arange(len(prices)) - (len(prices) - 1)
-    slope, intercept = np.polyfit(t, prices, 1)
+    # polyfit squares its weights; a day counts half as much as one 28 days later.
+    slope, intercept = np.polyfit(t, prices, 1, w=np.sqrt(2.0 ** (t / 28)))
     for h in (1, 7, 28):
         assert abs(got[(1, h)] - max(0.0, intercept + slope * h)) < 1e-6
     assert got[(2, 5)] == 7000.0

@@ -109,3 +109,22 @@ def test_rows_without_tracking_time_merge_once(spark, scratch):
     inc.upsert(t)
     inc.upsert(t)
     assert rows(inc.cube()) == rows(price_cube(t))
+
+
+def test_rows_without_tracking_time_are_merged_once_in_any_time_zone(spark, scratch):
+    rows = edge_ad_rows()
+    untimed = [(100, 1, 10, 2020, 1, 1, 1, 1, [(rows[0][8][0][0], 12345)], None)]
+    first = write_tables(spark, scratch / f"late-{uuid.uuid4().hex}", rows + untimed, EDGE_DIMENSIONS)
+    second = write_tables(spark, scratch / f"late-{uuid.uuid4().hex}", rows + untimed * 2 + [(101, *untimed[0][1:])],
+                          EDGE_DIMENSIONS)
+    cube = IncrementalCube(spark, str(scratch / f"late-{uuid.uuid4().hex}"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        cube.build(load_tables(spark, first), rows[3][9])
+        for location in (first, second, second):
+            spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+            cube.upsert(load_tables(spark, location))
+            assert sorted(map(str, cube.cube().collect())) == sorted(
+                map(str, price_cube(load_tables(spark, location)).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
