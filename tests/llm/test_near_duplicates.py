@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from made_up_texts import prose
+from made_up_texts import make_docs, prose
 
 from tasador.llm.components import connected_components
 from tasador.llm.near_duplicates import Similarity, near_duplicates

@@ -6,7 +6,7 @@ import random
 from collections import Counter
 
 import pytest
-from made_up_texts import prose
+from made_up_texts import make_docs, prose
 from pyspark.sql import functions as F
 
 from tasador.llm.balanced_shards import balanced_shards

@@ -6,7 +6,7 @@ import math
 from collections import Counter
 
 import numpy as np
-from made_up_texts import prose
+from made_up_texts import make_docs, prose
 from pyspark.sql import functions as F
 
 from tasador.llm.recurrent_model import Layout, Learner, first_weights, log_chances
