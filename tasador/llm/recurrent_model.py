@@ -5,18 +5,22 @@ with the same ending.  It predicts the next word in two steps, its class and the
 the word within the class.  Frequent words form classes of equal weight, so that
 neither step looks at many alternatives; each group of endings is a class of its own,
 in which words have fixed chances.  Training cuts backpropagation at windows; the
-state runs on from window to window, in training and in scoring, to the text's end.
+state runs on from window to window.  Many texts run side by side in lanes; in scoring
+each keeps to one lane, so that its state runs on from its first word to its end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
 
+#: The unit of a text's end.  It also stands before the first word of every text.
+END = 0
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -27,7 +31,8 @@ class Layout:
     groups: int
     inputs: int = 16
     hidden: int = 24
-    window: int = 20
+    window: int = 12
+    lanes: int = 384
 
     @property
     def classes(self) -> int:
@@ -52,112 +57,134 @@ def first_weights(layout: Layout, counts: np.ndarray, seed: int = 1) -> Weights:
     make = lambda *size: (random.standard_normal(size) / np.sqrt(size[0])).astype(np.float32)
     h, units = layout.hidden, layout.words + layout.groups
     by_class = np.bincount(layout.class_of(), counts, layout.classes)
-    return {"embed": make(units, layout.inputs) * np.float32(np.sqrt(units) / 4), "in": make(layout.inputs, 3 * h),
-            "gates": make(h, 2 * h), "state": make(h, h), "bias": np.zeros(3 * h, np.float32),
-            "class": make(h, layout.classes) * np.float32(0.1), "class_bias": np.log(by_class + 0.5).astype(np.float32),
+    shares = lambda n: np.log((n + 0.5) / (counts.sum() + 1)).astype(np.float32)
+    return {"embed": make(units, layout.inputs) * np.float32(np.sqrt(units) / 4), "in": make(layout.inputs, 3, h).transpose(1, 0, 2).copy(),
+            "gates": make(h, 2, h).transpose(1, 0, 2).copy(), "state": make(h, h), "bias": np.zeros((3, 1, h), np.float32),
+            "class": make(h, layout.classes) * np.float32(0.1), "class_bias": shares(by_class),
             "word": make(h, layout.words) * np.float32(0.1),
-            "word_bias": np.log(counts[:layout.words] + 0.5).astype(np.float32)}
+            "word_bias": shares(counts[:layout.words])}
 
 
-def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+def drives(w: Weights) -> np.ndarray:
+    """What each unit adds to the reset gate, the update gate and the fresh state."""
+    return w["embed"] @ w["in"] + w["bias"]
 
 
-def windows(texts: list[np.ndarray], end: int, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Inputs, targets and their mask, ``size`` steps at a time, for texts sorted by falling length.
+def run(w: Weights, drive: np.ndarray, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, Weights]:
+    """All states of a window after ``state``, and what the way back needs.
 
-    Each text is a column.  Those that have ended drop out at the right.
+    Each column is a lane of texts; the state starts anew where a text begins,
+    that is, after the end of another.
     """
-    lengths = np.array([len(t) for t in texts])
-    for begin in range(0, lengths[0], size):
-        lanes = int(np.searchsorted(-lengths, -begin))
-        inputs = np.full((size, lanes), end, np.int64)
-        targets = np.zeros((size, lanes), np.int64)
-        for lane in range(lanes):
-            part = texts[lane][begin:begin + size]
-            targets[:len(part), lane] = part
-            inputs[1:len(part), lane] = part[:-1]
-            if begin:
-                inputs[0, lane] = texts[lane][begin - 1]
-        yield inputs, targets, np.arange(begin, begin + size)[:, None] < lengths[:lanes]
-
-
-def run(w: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """All states of a window after ``state``, and what the way back needs."""
     steps, lanes = inputs.shape
-    h = state.shape[1]
-    drive = (w["embed"][inputs.ravel()] @ w["in"] + w["bias"]).reshape(steps, lanes, 3 * h)
-    states = np.empty((steps + 1, lanes, h), np.float32)
-    gates = np.empty((steps, lanes, 2 * h), np.float32)
-    fresh = np.empty((steps, lanes, h), np.float32)
-    states[0] = state
+    shape = steps, lanes, state.shape[1]
+    push = np.take(drive, inputs, axis=1)
+    goes_on = (inputs != END)[:, :, None].astype(np.float32)
+    before, states, fresh = (np.empty(shape, np.float32) for _ in range(3))
+    gates = np.empty((2, *shape), np.float32)
     for t in range(steps):
-        gates[t] = sigmoid(drive[t, :, :2 * h] + states[t] @ w["gates"])
-        fresh[t] = np.tanh(drive[t, :, 2 * h:] + (gates[t, :, :h] * states[t]) @ w["state"])
-        states[t + 1] = states[t] + gates[t, :, h:] * (fresh[t] - states[t])
-    return states[1:], {"states": states, "gates": gates, "fresh": fresh}
+        np.multiply(state, goes_on[t], out=before[t])
+        gate = before[t] @ w["gates"]
+        gate += push[:2, t]
+        gates[:, t] = gate = sigmoid(gate)
+        made = (gate[0] * before[t]) @ w["state"]
+        made += push[2, t]
+        np.tanh(made, out=fresh[t])
+        state = states[t] = before[t] + gate[1] * (fresh[t] - before[t])
+    return states, {"before": before, "reset": gates[0], "update": gates[1], "fresh": fresh, "goes_on": goes_on}
+
+
+def sigmoid(x: np.ndarray) -> np.ndarray:
+    x *= 0.5
+    np.tanh(x, out=x)
+    x *= 0.5
+    x += 0.5
+    return x
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    scores -= scores.max(axis=1, keepdims=True)
+def choose(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, wanted: np.ndarray,
+           learning: bool) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, np.ndarray] | None]:
+    """Log chances of the ``wanted`` columns by softmax; and the slopes of states, weights and bias.
+
+    States lie between -1 and 1, so that the exponentials stay finite without a shift.
+    """
+    scores = states @ weights
+    scores += bias
+    place = np.arange(len(wanted)), wanted
+    logs = scores[place]
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+    total = scores @ np.ones(scores.shape[1], np.float32)
+    logs -= np.log(total)
+    if not learning:
+        return logs, None
+    # Dividing the narrow sides by the totals spares a pass over the wide one.
+    scores[place] -= total
+    share = (1 / total)[:, None]
+    return logs, ((scores @ weights.T) * share, (states * share).T @ scores, share[:, 0] @ scores)
+
+
+def sorting(numbers: np.ndarray, limit: int) -> np.ndarray:
+    """The order that sorts ``numbers`` below ``limit``; short integers sort much faster."""
+    return np.argsort(numbers.astype(np.min_scalar_type(limit)), kind="stable")
 
 
 def predict(w: Weights, layout: Layout, class_of: np.ndarray, states: np.ndarray, units: np.ndarray,
             slopes: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """The natural log chance of each unit; with ``slopes``, also what to change in the states."""
-    rows, wanted = np.arange(len(units)), class_of[units]
-    chances = softmax(states @ w["class"] + w["class_bias"])
-    logs = np.log(chances[rows, wanted] + 1e-30)
+    wanted, learning = class_of[units], slopes is not None
+    logs, found = choose(states, w["class"], w["class_bias"], wanted, learning)
     back = None
-    if slopes is not None:
-        chances[rows, wanted] -= 1
-        slopes["class"], slopes["class_bias"] = states.T @ chances, chances.sum(axis=0)
+    if learning:
+        back, slopes["class"], slopes["class_bias"] = found
         slopes["word"], slopes["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-        back = chances @ w["class"].T
-    order = np.argsort(wanted, kind="stable")
+    order = sorting(wanted, layout.classes)
     edges = np.searchsorted(wanted[order], np.arange(len(layout.starts) + 1))
     for number, begin in enumerate(layout.starts):
         mine = order[edges[number]:edges[number + 1]]
         end = layout.starts[number + 1] if number + 1 < len(layout.starts) else layout.words
         if not len(mine) or end - begin == 1:
             continue
-        near, place = states[mine], (np.arange(len(mine)), units[mine] - begin)
-        chances = softmax(near @ w["word"][:, begin:end] + w["word_bias"][begin:end])
-        logs[mine] += np.log(chances[place] + 1e-30)
-        if slopes is not None:
-            chances[place] -= 1
-            slopes["word"][:, begin:end], slopes["word_bias"][begin:end] = near.T @ chances, chances.sum(axis=0)
-            back[mine] += chances @ w["word"][:, begin:end].T
+        near, found = choose(states[mine], w["word"][:, begin:end], w["word_bias"][begin:end], units[mine] - begin, learning)
+        logs[mine] += near
+        if learning:
+            change, slopes["word"][:, begin:end], slopes["word_bias"][begin:end] = found
+            back[mine] += change
     return logs, back
 
 
-def go_back(w: Weights, inputs: np.ndarray, kept: dict[str, np.ndarray], back: np.ndarray, slopes: Weights) -> None:
+def go_back(w: Weights, inputs: np.ndarray, kept: Weights, back: np.ndarray, slopes: Weights) -> None:
     """Carry the changes wanted in a window's states back to all weights below them."""
-    before, gates, fresh = kept["states"][:-1], kept["gates"], kept["fresh"]
+    before, reset, update, fresh = (kept[name] for name in ("before", "reset", "update", "fresh"))
     steps, lanes, h = fresh.shape
-    drive = np.empty((steps, lanes, 3 * h), np.float32)
+    push = np.empty((3, steps, lanes, h), np.float32)
+    # How far each push moves what comes after it.
+    to_reset, stays = before * reset * (1 - reset), 1 - update
+    to_update, to_fresh = (fresh - before) * update * stays, update * (1 - fresh * fresh)
+    gates, made = w["gates"].transpose(0, 2, 1).copy(), w["state"].T.copy()
     later = np.zeros((lanes, h), np.float32)
     for t in range(steps - 1, -1, -1):
-        reset, update = gates[t, :, :h], gates[t, :, h:]
-        now = back[t] + later
-        drive[t, :, 2 * h:] = now * update * (1 - fresh[t] ** 2)
-        through = drive[t, :, 2 * h:] @ w["state"].T
-        drive[t, :, :h] = through * before[t] * reset * (1 - reset)
-        drive[t, :, h:2 * h] = now * (fresh[t] - before[t]) * update * (1 - update)
-        later = now * (1 - update) + through * reset + drive[t, :, :2 * h] @ w["gates"].T
-    flat = drive.reshape(-1, 3 * h)
-    slopes["gates"] = before.reshape(-1, h).T @ flat[:, :2 * h]
-    slopes["state"] = (gates[:, :, :h] * before).reshape(-1, h).T @ flat[:, 2 * h:]
-    slopes["bias"] = flat.sum(axis=0)
+        later += back[t]
+        np.multiply(later, to_fresh[t], out=push[2, t])
+        np.multiply(later, to_update[t], out=push[1, t])
+        through = push[2, t] @ made
+        np.multiply(through, to_reset[t], out=push[0, t])
+        later *= stays[t]
+        through *= reset[t]
+        later += through
+        later += push[0, t] @ gates[0]
+        later += push[1, t] @ gates[1]
+        later *= kept["goes_on"][t]
+    flat, past = push.reshape(3, -1, h), before.reshape(-1, h).T
+    slopes["gates"] = past @ flat[:2]
+    slopes["state"] = (reset * before).reshape(-1, h).T @ flat[2]
+    slopes["bias"] = flat.sum(axis=1, keepdims=True)
     units = inputs.ravel()
     slopes["in"] = w["embed"][units].T @ flat
-    order = np.argsort(units, kind="stable")
+    order = sorting(units, len(w["embed"]))
     found, first = np.unique(units[order], return_index=True)
+    moved = sum(flat[k] @ w["in"][k].T for k in range(3))
     slopes["embed"] = np.zeros_like(w["embed"])
-    slopes["embed"][found] = np.add.reduceat((flat @ w["in"].T)[order], first)
+    slopes["embed"][found] = np.add.reduceat(moved[order], first)
 
 
 class Learner:
@@ -169,16 +196,28 @@ class Learner:
         self.mean = {k: np.zeros_like(v) for k, v in weights.items()}
         self.square = {k: np.zeros_like(v) for k, v in weights.items()}
 
-    def learn(self, texts: list[np.ndarray], end: int) -> None:
-        """One pass over ``texts``, which are sorted by falling length."""
-        state = np.zeros((len(texts), self.layout.hidden), np.float32)
-        for inputs, targets, mask in windows(texts, end, self.layout.window):
+    def learn(self, units: np.ndarray) -> None:
+        """One pass over texts that follow each other in ``units``, each closed by its end.
+
+        The row is cut into lanes of equal length, so that every step learns from
+        about as many words, however long single texts are.
+        """
+        window = self.layout.window
+        lanes = max(1, min(self.layout.lanes, len(units) // window))
+        height = -(-len(units) // lanes)
+        grid = np.full((2, lanes * height), END, np.int64)
+        grid[0, 1:len(units)], grid[1, :len(units)] = units[:-1], units
+        inputs, targets = (row.reshape(lanes, height).T for row in grid)
+        real = (np.arange(lanes * height) < len(units)).reshape(lanes, height).T
+        state = np.zeros((lanes, self.layout.hidden), np.float32)
+        for begin in range(0, height, window):
+            now, mask = slice(begin, begin + window), real[begin:begin + window]
             slopes: Weights = {}
-            states, kept = run(self.w, inputs, state[:inputs.shape[1]])
-            _, changes = predict(self.w, self.layout, self.class_of, states[mask], targets[mask], slopes)
+            states, kept = run(self.w, drives(self.w), inputs[now], state)
+            _, changes = predict(self.w, self.layout, self.class_of, states[mask], targets[now][mask], slopes)
             back = np.zeros_like(states)
             back[mask] = changes
-            go_back(self.w, inputs, kept, back, slopes)
+            go_back(self.w, inputs[now], kept, back, slopes)
             self.step(slopes, int(mask.sum()))
             state = states[-1]
 
@@ -193,14 +232,36 @@ class Learner:
             self.w[name] -= np.float32(rate) * mean / (np.sqrt(square) + np.float32(1e-6))
 
 
-def log_chances(w: Weights, layout: Layout, texts: list[np.ndarray], end: int) -> np.ndarray:
-    """The natural log chance of each whole text; ``texts`` are sorted by falling length."""
-    class_of, totals = layout.class_of(), np.zeros(len(texts))
-    state = np.zeros((len(texts), layout.hidden), np.float32)
-    for inputs, targets, mask in windows(texts, end, layout.window):
-        states, _ = run(w, inputs, state[:inputs.shape[1]])
-        logs = np.zeros(mask.shape)
-        logs[mask] = predict(w, layout, class_of, states[mask], targets[mask])[0]
-        totals[:mask.shape[1]] += logs.sum(axis=0)
+def places(lengths: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lane and first step of each text, so that up to ``most`` lanes are about equally long."""
+    lanes = int(max(1, min(most, lengths.sum() // max(1, lengths.max()))))
+    lane, first = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
+    filled = [(0, k) for k in range(lanes)]
+    for text in np.argsort(-lengths, kind="stable"):
+        first[text], lane[text] = filled[0]
+        heapq.heapreplace(filled, (int(first[text] + lengths[text]), int(lane[text])))
+    return lane, first
+
+
+def log_chances(w: Weights, layout: Layout, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The natural log chance of each whole text; the texts follow each other in ``units``."""
+    if not len(units):
+        return np.zeros(len(lengths))
+    begins = np.cumsum(lengths) - lengths
+    before = np.concatenate([[END], units[:-1]])
+    before[begins[lengths > 0]] = END
+    lane, first = places(lengths, layout.lanes)
+    at = np.repeat(first - begins, lengths) + np.arange(len(units)), np.repeat(lane, lengths)
+    shape = int((first + lengths).max()), int(lane.max()) + 1
+    inputs, targets = np.full(shape, END, np.int32), np.full(shape, -1, np.int32)
+    inputs[at], targets[at] = before, units
+    logs, class_of, drive = np.zeros(shape, np.float32), layout.class_of(), drives(w)
+    state = np.zeros((shape[1], layout.hidden), np.float32)
+    # Fewer lanes take longer windows, which cost the same.
+    window = layout.window * max(1, layout.lanes // shape[1])
+    for begin in range(0, shape[0], window):
+        now, mask = slice(begin, begin + window), targets[begin:begin + window] >= 0
+        states, _ = run(w, drive, inputs[now], state)
+        logs[now][mask] = predict(w, layout, class_of, states[mask], targets[now][mask])[0]
         state = states[-1]
-    return totals
+    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs[at], len(lengths))

@@ -10,19 +10,19 @@ same weights, and the results are averaged for the next turn.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tasador.config import checkpointed
-from tasador.llm.recurrent_model import (Layout, Learner, Weights, equal_classes, first_weights, log_chances)
-from tasador.llm.words import words
+from tasador.llm.recurrent_model import Layout, Learner, Weights, equal_classes, first_weights, log_chances
 
 #: The end of a text counts as a word; no real word is a line end.
 END = b"\n"
@@ -37,29 +37,55 @@ class Training:
     groups: int = 32
     listed: int = 131_072
     turns: int = 4
-    lanes: int = 192
-    rate: float = 0.01
+    rate: float = 0.015
     parts: int = 32
 
 
-def tokens(text: bytes | None) -> list[bytes]:
-    return [*words(text and text.lower()), END]
+def split(texts: pa.Array) -> pa.Array:
+    """The lower-case words of each of these binary texts, as lists; null without any."""
+    # ASCII functions leave all other bytes as they are, valid UTF-8 or not.
+    plain = pc.ascii_lower(pc.ascii_trim_whitespace(texts.cast(pa.large_binary()).view(pa.large_string())))
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(pc.binary_length(plain), 0), None, plain))
+
+
+@dataclass
+class Tokens:
+    """The words of some texts one after another, each text closed by ``END``.
+
+    ``distinct`` has every different token once, ``END`` first; ``codes`` point into it.
+    """
+
+    distinct: list[bytes]
+    codes: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> Tokens:
+        lists = split(texts)
+        found = lists.flatten().dictionary_encode()
+        lengths = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        codes = np.zeros(lengths.sum(), np.int64)
+        is_word = np.ones(len(codes), bool)
+        is_word[np.cumsum(lengths) - 1] = False
+        codes[is_word] = found.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        return cls([END, *found.dictionary.view(pa.large_binary()).to_pylist()], codes, lengths)
+
+    def per_text(self, values: np.ndarray) -> np.ndarray:
+        """Sums over each text of ``values``, which has one entry per token."""
+        return np.bincount(np.repeat(np.arange(len(self.lengths)), self.lengths), values, len(self.lengths))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) of all words and ends; each task adds up its own before the shuffle."""
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text in batch["text"]:
-                counts.update(tokens(text))
-                if len(counts) > 400_000:
-                    yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
-                    counts = Counter()
-        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+            found = Tokens.of(batch.column("text"))
+            yield pa.record_batch({"word": pa.array(found.distinct, pa.binary()),
+                                   "n": np.bincount(found.codes, minlength=len(found.distinct))})
 
-    return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (texts.select("text").mapInArrow(count, "word binary, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"))
 
 
 class Ranks(dict):
@@ -72,6 +98,9 @@ class Ranks(dict):
     def __missing__(self, word: bytes) -> int:
         return -1 - self.group_of[word[-1]]
 
+    def of(self, found: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, found), np.int64, len(found))
+
 
 @dataclass
 class Vocabulary:
@@ -121,10 +150,6 @@ class Vocabulary:
         return Layout(self.units, equal_classes(self.counts[:self.units], how.classes), how.groups), counts
 
 
-def by_length(texts: list[np.ndarray]) -> np.ndarray:
-    return np.argsort([-len(t) for t in texts], kind="stable")
-
-
 def trained(texts: DataFrame, vocabulary: Vocabulary, how: Training) -> tuple[Weights, Layout]:
     """Weights after one pass over ``texts`` (text, turn), averaged over all tasks in each turn."""
     layout, counts = vocabulary.layout(how)
@@ -134,30 +159,17 @@ def trained(texts: DataFrame, vocabulary: Vocabulary, how: Training) -> tuple[We
     for turn in range(how.turns):
         start, rate = weights, how.rate / (1 + turn)
 
-        def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranks, unit_of = shared.value.ranks(), shared.value.unit_of()
-            learner, seen, waiting = Learner(start, layout, rate), 0, []
-
-            def flush() -> None:
-                for k in range(0, len(waiting), how.lanes):
-                    part = waiting[k:k + how.lanes]
-                    learner.learn([part[i] for i in by_length(part)], 0)
-                waiting.clear()
-
+            learner, seen = Learner(start, layout, rate), 0
             for batch in batches:
-                for text in batch["text"]:
-                    found = tokens(text)
-                    waiting.append(unit_of[np.fromiter(map(ranks.__getitem__, found), np.int64, len(found))])
-                    seen += len(found)
-                    if len(waiting) >= 8 * how.lanes:
-                        # Texts of like length share a pass, so that few lanes end early.
-                        waiting.sort(key=len)
-                        flush()
-            waiting.sort(key=len)
-            flush()
+                if batch.num_rows:
+                    found = Tokens.of(batch.column("text"))
+                    learner.learn(unit_of[ranks.of(found.distinct)][found.codes])
+                    seen += len(found.codes)
             if seen:
                 flat = np.concatenate([learner.w[name].ravel() for name in shapes]).astype(np.float64) * seen
-                yield pd.DataFrame({"tokens": [seen], "weights": [flat.tobytes()]})
+                yield pa.record_batch({"tokens": [seen], "weights": pa.array([flat.tobytes()], pa.binary())})
 
         def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             seen, total = 0, 0.0
@@ -168,7 +180,7 @@ def trained(texts: DataFrame, vocabulary: Vocabulary, how: Training) -> tuple[We
                 yield pd.DataFrame({"tokens": [seen], "weights": [total.tobytes()]})
 
         schema = "tokens long, weights binary"
-        sums = (texts.where(F.col("turn") == turn).select("text").mapInPandas(learn, schema)
+        sums = (texts.where(F.col("turn") == turn).select("text").mapInArrow(learn, schema)
                 .repartition(how.parts).mapInPandas(add, schema).collect())
         if sums:
             flat = sum(np.frombuffer(r["weights"]) for r in sums) / sum(r["tokens"] for r in sums)
@@ -201,32 +213,34 @@ def scored(docs: DataFrame, held_out: Column, how: Training = Training()) -> Dat
     weights, layout = trained(training, vocabulary, how)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, w = shared.value
         ranks, unit_of = known.ranks(), known.unit_of()
         gains = np.log10(np.concatenate([known.counts, np.zeros(len(known.group_size))]) + 1)
         spread = np.log10(known.group_size + known.group_words + 1)
         for batch in batches:
-            rows, texts = [], []
-            for doc_id, text, held in zip(batch["doc_id"], batch["text"], batch["held_out"]):
-                found = tokens(text)
-                places = np.fromiter(map(ranks.__getitem__, found), np.int64, len(found))
-                units, rare = unit_of[places], np.flatnonzero(places < 0)
-                other = units >= known.units
-                fixed = gains[places[other]].sum() - spread[units[other] - known.units].sum()
-                hashes = [xxhash.xxh64_intdigest(found[k], 42) for k in rare]
-                rows.append([doc_id, held, len(found), int((known.counts[places[places >= 0]] > 0).sum()),
-                             gains[places].sum(), fixed, np.array(hashes, np.uint64).view(np.int64)])
-                texts.append(units)
-            order = by_length(texts)
-            for k in range(0, len(order), 4 * how.lanes):
-                part = order[k:k + 4 * how.lanes]
-                for i, log in zip(part, log_chances(w, layout, [texts[i] for i in part], 0) / math.log(10)):
-                    rows[i][5] += log
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in SCORED.split(", ")])
+            found = Tokens.of(batch.column("text"))
+            places = ranks.of(found.distinct)
+            units = unit_of[places]
+            other = units >= known.units
+            # What the model leaves to fixed chances: a word's share of its group.
+            fixed = np.where(other, gains[places] - spread[np.where(other, units - known.units, 0)], 0.0)
+            seen = (places >= 0) & (known.counts[np.maximum(places, 0)] > 0)
+            model = log_chances(w, layout, units[found.codes], found.lengths) / math.log(10)
+            rare = places[found.codes] < 0
+            hashes = np.zeros(len(places), np.uint64)
+            for k in np.flatnonzero(places < 0):
+                hashes[k] = xxhash.xxh64_intdigest(found.distinct[k], 42)
+            ends = np.concatenate([[0], np.cumsum(found.per_text(rare))]).astype(np.int32)
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"), "n_tokens": found.lengths,
+                "n_known": found.per_text(seen[found.codes]).astype(np.int64),
+                "base_part": found.per_text(gains[places][found.codes]),
+                "model_part": model + found.per_text(fixed[found.codes]),
+                "rare": pa.ListArray.from_arrays(pa.array(ends), pa.array(hashes[found.codes[rare]].view(np.int64)))})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    parts = checkpointed(docs.mapInPandas(score, SCORED.format(kind)).withColumn("row", F.monotonically_increasing_id()))
+    parts = checkpointed(docs.mapInArrow(score, SCORED.format(kind)).withColumn("row", F.monotonically_increasing_id()))
     # Counts of the words that the tasks' list leaves out.
     rare = (parts.select("row", F.explode("rare").alias("word"))
             .join(counts.select(F.xxhash64("word").alias("word"), "n"), "word")

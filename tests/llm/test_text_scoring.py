@@ -17,26 +17,28 @@ LAYOUT = Layout(words=6, starts=(0, 1, 3), groups=2, inputs=4, hidden=5, window=
 
 def test_slopes_equal_differences():
     weights = {k: v.astype(np.float64) for k, v in first_weights(LAYOUT, np.arange(8, 0, -1)).items()}
-    texts = [np.array([1, 5, 7]), np.array([2, 0])]
+    # The second text begins within the first one's window, from an empty state.
+    units, lengths = np.array([7, 0, 2, 0, 1, 5, 6, 0]), np.array([2, 2, 4])
     caught = {}
     learner = Learner(weights, LAYOUT, 0.0)
     learner.step = lambda slopes, tokens: caught.update(slopes)
-    learner.learn(texts, 0)
-    for name, place in (("embed", (5, 1)), ("in", (2, 7)), ("gates", (1, 8)), ("state", (3, 2)), ("bias", (11,)),
+    learner.learn(units)
+    for name, place in (("embed", (5, 1)), ("in", (1, 2, 2)), ("gates", (1, 1, 3)), ("state", (3, 2)), ("bias", (2, 0, 1)),
                         ("class", (2, 3)), ("word", (4, 4)), ("word_bias", (5,))):
         sums = []
         for change in (1e-2, -1e-2):
             moved = {k: v.copy() for k, v in weights.items()}
             moved[name][place] += change
-            sums.append(-log_chances(moved, LAYOUT, texts, 0).sum())
+            sums.append(-log_chances(moved, LAYOUT, units, lengths).sum())
         assert abs((sums[0] - sums[1]) / 2e-2 - caught[name][place]) < 2e-3, name
 
 
 def test_chances_add_up_and_the_state_crosses_windows():
     weights = first_weights(LAYOUT, np.ones(8))
     start = np.array([3, 1, 4, 1, 5])
-    whole = [np.append(start, unit) for unit in range(8)]
-    total = np.exp(log_chances(weights, LAYOUT, whole, 0) - log_chances(weights, LAYOUT, [start], 0)).sum()
+    whole = np.concatenate([np.append(start, unit) for unit in range(8)])
+    logs = log_chances(weights, LAYOUT, whole, np.full(8, 6)), log_chances(weights, LAYOUT, start, np.array([5]))
+    total = np.exp(logs[0] - logs[1]).sum()
     assert abs(total - 1) < 1e-4
 
 
@@ -46,7 +48,7 @@ def test_scores_and_counts(make_docs):
                                                          (503, prose(1, 5000), "a")]
     out = {None, 503, *range(0, 120, 7)}
     held = F.col("doc_id").isNull() | F.col("doc_id").isin([k for k in out if k is not None])
-    how = Training(units=3, classes=2, groups=3, listed=4, turns=2, lanes=8, rate=0.05)
+    how = Training(units=3, classes=2, groups=3, listed=4, turns=2, rate=0.05)
     got = scored(make_docs(rows), held, how).collect()
     split = {k: (t or "").encode().lower().split() + [b"\n"] for k, t, _ in rows}
     seen = Counter(w for k, words in split.items() if k not in out for w in words)
