@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -60,6 +61,12 @@ def new_run_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_root(spark)}/tasador/{kind}/run-{uuid.uuid4().hex}"
 
 
+def standing_folder(spark: SparkSession, kind: str, location: str) -> str:
+    """The folder of one kind of table about the data at ``location``; later runs find it again."""
+    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/tasador/{kind}/{key}"
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Write ``df`` to the cluster's checkpoint folder and go on from the files.
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.config import new_run_folder, shared_root
+from tasador.config import new_run_folder, standing_folder
 from tasador.operators.selection import Selection
 from tasador.operators.sketches import exact_kth_smallest
 from tasador.plans.defaults import opening_selection
@@ -24,8 +22,7 @@ def cube_store_root(spark: SparkSession, location: str) -> str:
     One store per table location, reused across runs while its makes are
     fresh.
     """
-    key = hashlib.sha1(location.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_root(spark)}/tasador/cube_store_{STORE_LAYOUT}/{key}"
+    return standing_folder(spark, f"cube_store_{STORE_LAYOUT}", location)
 
 
 def materialized_cube(spark: SparkSession, location: str, make_id: int | None = None,
@@ -35,13 +32,18 @@ def materialized_cube(spark: SparkSession, location: str, make_id: int | None =
     return store.materialize(t, make_id)
 
 
+def cube_refresh_after_stop(spark: SparkSession, location: str, root: str | None = None) -> DataFrame:
+    """Finish what a stopped run left in the stored cube, and return the table."""
+    return CubeStore(spark, root or cube_store_root(spark, location)).refresh(load_tables(spark, location))
+
+
 def daily_price_series_from_store(spark: SparkSession, location: str,
                                   selection: Selection | None = None,
                                   root: str | None = None) -> DataFrame:
     t = load_tables(spark, location)
-    if selection is None:
-        selection = opening_selection(t, depth=1)
     store = CubeStore(spark, root or cube_store_root(spark, location))
+    if selection is None:
+        selection = opening_selection(t, depth=1, cube=store.materialize(t))
     return store.daily_price_series(t, selection)
 
 

@@ -5,12 +5,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tasador.config import new_run_folder
+from tasador.config import standing_folder
 from tasador.streaming.cube_stream import run_cube_stream
 
 
+# Bumped when the stored layout changes, so old state is not reused.
+STREAM_LAYOUT = "v1"
+
+
 def _run(spark: SparkSession, location: str, outputs: tuple[str, ...]):
-    return run_cube_stream(spark, location, new_run_folder(spark, "cube_stream"), outputs)
+    """Go on where the last run over these tables stopped; only new files are read."""
+    kind = f"cube_stream_{STREAM_LAYOUT}/{'_'.join(outputs)}"
+    return run_cube_stream(spark, location, standing_folder(spark, kind, location), outputs)
 
 
 def streaming_price_cube(spark: SparkSession, location: str) -> DataFrame:

@@ -1,9 +1,8 @@
 """Inner equi-joins from the ad table to its six lookups.
 
 The joins run on ad rows, before the price histories are exploded, so each
-label is looked up once per ad rather than once per price point.  Lookups go
-by broadcast when ``Tables.lookup`` has proven them small, so the large ad
-side is never shuffled for a label.
+label is looked up once per ad rather than once per price point.  Spark knows
+the lookups' sizes from their files and broadcasts small ones by itself.
 
 Two flavours exist.  The ``with_*`` joins keep lookup rows as stored: a row
 stored twice doubles the ads it matches, as a plain SQL join does.  The cube
@@ -22,9 +21,7 @@ from tasador.sources.tables import Tables
 
 def _labels(t: Tables, name: str, id_col: str, label: str, distinct: bool) -> DataFrame:
     df = t.dimension(name).select(id_col, F.col("name").alias(label))
-    if distinct:
-        df = df.distinct()
-    return t.lookup(name, df)
+    return df.distinct() if distinct else df
 
 
 def with_make_model(ads: DataFrame, t: Tables, distinct: bool = False) -> DataFrame:

@@ -73,7 +73,7 @@ def exact_kth_smallest(df: DataFrame, column: str, k: int):
     keeps only the bracket; a pass shrinks the window by about
     ``SELECT_ACCURACY / 8``.  Ties are handled by counting, so one value held
     by a third of all rows ends the search at once.  Only the final window,
-    at most ``SELECT_EXACT_LIMIT`` values, is sorted and brought back.
+    at most ``SELECT_EXACT_LIMIT`` values, is sorted; one value comes back.
     """
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     window, below, spread = values, 0, 4.0 / SELECT_ACCURACY
@@ -82,8 +82,7 @@ def exact_kth_smallest(df: DataFrame, column: str, k: int):
         if k - below < 1 or k - below > n:
             raise ValueError(f"rank {k} is outside the {below + n} non-NULL values")
         if n <= SELECT_EXACT_LIMIT:
-            ordered = window.orderBy("v").limit(k - below).collect()
-            return ordered[-1]["v"]
+            return window.orderBy("v").offset(k - below - 1).first()["v"]
         q = (k - below) / n
         lo_q, hi_q = max(0.0, q - spread), min(1.0, q + spread)
         a, b = window.agg(F.percentile_approx("v", [lo_q, hi_q], SELECT_ACCURACY)).first()[0]

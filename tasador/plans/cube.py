@@ -7,11 +7,11 @@ empty histories give none; repeated rows and days count each time.
 
 Plan (``price_cube``)::
 
-    ads --broadcast join transmission/fuel: id -> label key
+    ads --join transmission/fuel: id -> label key
         --inline price_history (one row per point)
         --partial sum/count on 9 numeric keys   (map side)
         --shuffle on those keys, final sum/count
-        --broadcast joins attach the six labels to the aggregated cells
+        --joins attach the six labels to the aggregated cells
         --price = round(sum / count), halves away from zero
 
 The hot aggregate hashes longs and dates only; labels are joined onto cells,
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tasador.functions.numeric import rounded_mean, rounded_ratio
 from tasador.operators.explode import price_points
 from tasador.operators.lookups import with_all_labels
+from tasador.operators.selection import Selection, cascade_filter
 from tasador.sources.schemas import CUBE_KEYS
 from tasador.sources.tables import Tables
 
@@ -94,10 +95,6 @@ def label_names(t: Tables, name: str, id_col: str, label: str) -> DataFrame:
     return pairs.groupBy(label).agg(F.min(id_col).alias(f"{label}_key"))
 
 
-def _lookup(t: Tables, name: str, df: DataFrame) -> DataFrame:
-    return t.lookup(name, df)
-
-
 CELL_ID_KEYS = ["make_id", "model_id", "day", "year", "km_class_id", "hp_class_id",
                 "transmission_type_key", "fuel_type_key"]
 
@@ -109,12 +106,9 @@ def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
     (new rows, other batches) and re-averaged without rounding twice.
     """
     keyed = (ads
-             .join(_lookup(t, "transmission_type",
-                           label_keys(t, "transmission_type", "transmission_type_id",
-                                      "transmission_type")),
+             .join(label_keys(t, "transmission_type", "transmission_type_id", "transmission_type"),
                    "transmission_type_id", "inner")
-             .join(_lookup(t, "fuel_type", label_keys(t, "fuel_type", "fuel_type_id", "fuel_type")),
-                   "fuel_type_id", "inner")
+             .join(label_keys(t, "fuel_type", "fuel_type_id", "fuel_type"), "fuel_type_id", "inner")
              .withColumnRenamed("year_manufactured", "year"))
     points = price_points(keyed, keep=["make_id", "model_id", "year", "km_class_id",
                                        "hp_class_id", "transmission_type_key", "fuel_type_key"])
@@ -131,12 +125,12 @@ def attach_labels(totals: DataFrame, t: Tables) -> DataFrame:
     trans = label_names(t, "transmission_type", "transmission_type_id", "transmission_type")
     fuel = label_names(t, "fuel_type", "fuel_type_id", "fuel_type")
     return (totals
-            .join(_lookup(t, "make", make), "make_id", "inner")
-            .join(_lookup(t, "model", model), "model_id", "inner")
-            .join(_lookup(t, "km_class", km), "km_class_id", "inner")
-            .join(_lookup(t, "hp_class", hp), "hp_class_id", "inner")
-            .join(_lookup(t, "transmission_type", trans), "transmission_type_key", "inner")
-            .join(_lookup(t, "fuel_type", fuel), "fuel_type_key", "inner"))
+            .join(make, "make_id", "inner")
+            .join(model, "model_id", "inner")
+            .join(km, "km_class_id", "inner")
+            .join(hp, "hp_class_id", "inner")
+            .join(trans, "transmission_type_key", "inner")
+            .join(fuel, "fuel_type_key", "inner"))
 
 
 def labelled_cell_totals(t: Tables, ads: DataFrame | None = None) -> DataFrame:
@@ -158,6 +152,34 @@ def price_cube(t: Tables, make_id: int | None = None) -> DataFrame:
     return cube_from_totals(labelled_cell_totals(t, _ads(t, make_id)))
 
 
+#: The lookup and the ad column behind each label that a selection can name.
+LABEL_SOURCES = {"model": ("model", "model_id"), "km_range": ("km_class", "km_class_id"),
+                 "hp_range": ("hp_class", "hp_class_id"),
+                 "transmission_type": ("transmission_type", "transmission_type_id"),
+                 "fuel_type": ("fuel_type", "fuel_type_id")}
+
+
+def ads_with(t: Tables, make_id: int | None, levels: list[tuple[str, object]]) -> DataFrame:
+    """The ads whose ids carry the labels (and year) in ``levels``, histories unopened.
+
+    All ids that share a label stay, so every cell with that label stays whole.
+    """
+    ads = _ads(t, make_id)
+    for level, value in levels:
+        if level == "year":
+            ads = ads.where(F.col("year_manufactured") == F.lit(value))
+        else:
+            name, key = LABEL_SOURCES[level]
+            ads = ads.join(t.dimension(name).where(F.col("name") == F.lit(value)).select(key), key, "left_semi")
+    return ads
+
+
+def selected_cube(t: Tables, selection: Selection) -> DataFrame:
+    """The cube rows that a drill-down selection leaves, made from its own ads only."""
+    ads = ads_with(t, selection.make_id, selection.applied_levels())
+    return cascade_filter(cube_from_totals(labelled_cell_totals(t, ads)), selection)
+
+
 def model_price_cells(t: Tables, make_id: int, model_id: int) -> DataFrame:
     """Cells of one make id and model id, on eight keys, in day order.
 
@@ -184,8 +206,8 @@ def _model_cells(ads: DataFrame, t: Tables, keys: list[str]) -> DataFrame:
     trans = label_names(t, "transmission_type", "transmission_type_id", "transmission_type")
     fuel = label_names(t, "fuel_type", "fuel_type_id", "fuel_type")
     labelled = (totals
-                .join(_lookup(t, "km_class", km), "km_class_id", "inner")
-                .join(_lookup(t, "hp_class", hp), "hp_class_id", "inner")
-                .join(_lookup(t, "transmission_type", trans), "transmission_type_key", "inner")
-                .join(_lookup(t, "fuel_type", fuel), "fuel_type_key", "inner"))
+                .join(km, "km_class_id", "inner")
+                .join(hp, "hp_class_id", "inner")
+                .join(trans, "transmission_type_key", "inner")
+                .join(fuel, "fuel_type_key", "inner"))
     return labelled.select(*keys, rounded_ratio("price_sum", "price_points").alias("price"))

@@ -19,7 +19,7 @@ from tasador.operators.selection import LEVELS, Selection, cascade_filter
 from tasador.operators.series import (chart_rows, daily_mean, ordered_by_day, price_band,
                                       smooth, with_axis_label)
 from tasador.plans.catalog import make_id_for_name
-from tasador.plans.cube import price_cube
+from tasador.plans.cube import price_cube, selected_cube
 from tasador.sources.tables import Tables
 
 BY_MODEL = ("make_id", "model")
@@ -32,15 +32,15 @@ def series_for(cube: DataFrame, selection: Selection) -> DataFrame:
 
 def daily_price_series(t: Tables, selection: Selection) -> DataFrame:
     """The chart line: mean of the selected cells per day, truncated, by day."""
-    return series_for(price_cube(t, selection.make_id), selection)
+    return ordered_by_day(daily_mean(selected_cube(t, selection)))
 
 
 def price_band_for(t: Tables, selection: Selection) -> DataFrame:
-    return price_band(daily_mean(cascade_filter(price_cube(t, selection.make_id), selection)))
+    return price_band(daily_mean(selected_cube(t, selection)))
 
 
 def smoothed_series(t: Tables, selection: Selection) -> DataFrame:
-    series = daily_mean(cascade_filter(price_cube(t, selection.make_id), selection))
+    series = daily_mean(selected_cube(t, selection))
     return smooth(series).orderBy("day")
 
 
@@ -56,10 +56,10 @@ def dashboard_view(t: Tables, make_name: str | None, selection: Selection) -> Da
     """
     make_id = make_id_for_name(t, make_name)
     selection = selection.with_levels(make_id=make_id)
-    cube = price_cube(t, make_id)
+    cube = selected_cube(t, selection)
     if not selection.applied_levels():
         cube = cube.where(F.lit(False))
-    series = daily_mean(cascade_filter(cube, selection))
+    series = daily_mean(cube)
     return chart_rows(series).orderBy(F.asc_nulls_first("day"))
 
 

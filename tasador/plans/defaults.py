@@ -96,15 +96,19 @@ def busiest_level_value(cube: DataFrame, selection: Selection, level: str):
     return _most_frequent(rows, keys, listing_order(level))
 
 
-def opening_selection(t: Tables, depth: int = 1, make_id: int | None = None) -> Selection:
+def opening_selection(t: Tables, depth: int = 1, make_id: int | None = None,
+                      cube: DataFrame | None = None) -> Selection:
     """Make (busiest by cube rows unless given) and the busiest value of the
-    first ``depth`` levels, each chosen below the ones before it."""
+    first ``depth`` levels, each chosen below the ones before it.
+
+    With a stored ``cube`` the ads are not read."""
     if make_id is None:
-        make_id = busiest_make_by_cells(price_cube(t))
+        make_id = busiest_make_by_cells(price_cube(t) if cube is None else cube)
     selection = Selection(make_id=make_id)
     if depth <= 0 or make_id is None:
         return selection
-    make_cube = price_cube(t, make_id).persist(StorageLevel.MEMORY_AND_DISK)
+    make_cube = price_cube(t, make_id) if cube is None else cube.where(F.col("make_id") == F.lit(make_id))
+    make_cube = make_cube.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for level in LEVELS[:depth]:
             value = busiest_level_value(make_cube, selection, level)

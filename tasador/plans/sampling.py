@@ -35,8 +35,7 @@ def sampled_series_by_model(t: Tables, fraction: float = 0.1, seed: int = 17) ->
     """
     sampled = Tables(ads=sample_ads(t.ads, fraction, seed), make=t.make, model=t.model,
                      km_class=t.km_class, hp_class=t.hp_class,
-                     transmission_type=t.transmission_type, fuel_type=t.fuel_type,
-                     _row_counts=t._row_counts)
+                     transmission_type=t.transmission_type, fuel_type=t.fuel_type)
     cube = price_cube(sampled).where(F.col("model").isNotNull())
     return (cube.groupBy("make_id", "model", "day")
                 .agg(truncated_mean("price").alias("price"),

@@ -8,7 +8,7 @@ stored columns are ignored, so the real tables may carry more than we use.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,11 +21,6 @@ from tasador.sources.schemas import (AD_COLUMNS, AD_OPTIONAL, AD_REQUIRED, DIMEN
 AD_TABLE = "ad_tracker_history"
 LOOKUPS = tuple(DIMENSIONS)
 
-# A lookup joins by broadcast only when its row count is at most this.  A
-# lookup of this size, with an id and a label per row, stays well below the
-# memory a broadcast may use; beyond it the joins shuffle instead.
-BROADCAST_MAX_ROWS = 1_000_000
-
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -74,23 +69,6 @@ def _history_column(stored_type: T.DataType) -> Column:
         .otherwise(history).cast(PRICE_HISTORY).alias("price_history")
 
 
-def spread_coarse_input(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan has fewer splits
-    than the cluster has cores.
-
-    Parquet splits at row-group boundaries, so a table stored as a few large
-    row groups would run the scan, joins, explode and partial aggregate in a
-    few tasks.  A large table has far more splits than cores and is left as is.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def ad_columns(stored: T.StructType) -> list[Column]:
     """The declared ad columns from a stored schema: checked, widened, in order."""
     _check_columns(AD_TABLE, stored, AD_REQUIRED)
@@ -119,19 +97,16 @@ def with_point_count(ads: DataFrame) -> DataFrame:
         "n_points", F.when(F.col("price_history").isNotNull(), F.size("price_history")))
 
 
-def load_ads(spark: SparkSession, location: str, with_points: bool = False,
-             spread: bool = True) -> DataFrame:
+def load_ads(spark: SparkSession, location: str, with_points: bool = False) -> DataFrame:
     """The ad table under its declared schema, one row per stored row.
 
     ``with_points`` adds ``n_points``: the array's length, 0 for an empty
-    array and NULL for a NULL one.  ``spread`` applies ``spread_coarse_input``.
+    array and NULL for a NULL one.
     """
     path = table_path(location, AD_TABLE)
     stored = _stored_schema(spark, path)
     cols = ad_columns(stored)
     raw = spark.read.schema(ad_read_schema(stored)).parquet(path)
-    if spread:
-        raw = spread_coarse_input(raw)
     ads = raw.select(*cols)
     return with_point_count(ads) if with_points else ads
 
@@ -160,8 +135,6 @@ class Tables:
     hp_class: DataFrame
     transmission_type: DataFrame
     fuel_type: DataFrame
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS
-    _row_counts: dict | None = field(default=None, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -170,23 +143,6 @@ class Tables:
     def dimension(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def row_counts(self) -> dict:
-        """Stored row counts of the six lookups, measured in one small job."""
-        if self._row_counts is None:
-            parts = [self.dimension(n).agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(n).alias("name"), "rows") for n in LOOKUPS]
-            rows = reduce(DataFrame.unionByName, parts).collect()
-            self._row_counts = {r["name"]: r["rows"] for r in rows}
-        return self._row_counts
-
-    def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
-        """``df`` (default: the lookup itself) hinted for a broadcast join when
-        the lookup is proven small; otherwise left to a shuffle join."""
-        df = self.dimension(name) if df is None else df
-        if self.row_counts()[name] <= self.broadcast_max_rows:
-            return F.broadcast(df)
-        return df
-
 
 def load_tables(spark: SparkSession, location: str) -> Tables:
     """Load the seven tables stored as ``<location>/<name>.parquet``."""

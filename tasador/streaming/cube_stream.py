@@ -125,8 +125,7 @@ def process_batch(stores: CubeStreamStores, lookups: Tables, outputs: tuple[str,
     """Apply one micro-batch to every maintained table, each at most once."""
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        t = Tables(ads=batch, **{n: lookups.dimension(n) for n in LOOKUPS},
-                   _row_counts=lookups.row_counts())
+        t = Tables(ads=batch, **{n: lookups.dimension(n) for n in LOOKUPS})
         meta = {"last_batch": batch_id}
         touched = None
         if {"cells", "series", "model_options"} & set(outputs):
@@ -160,9 +159,6 @@ def run_cube_stream(spark: SparkSession, location: str, root: str,
     lookups = Tables(ads=spark.createDataFrame([], AD_SCHEMA),
                      **{n: load_dimension(spark, lookup_location, n) for n in LOOKUPS})
     stores = CubeStreamStores(spark, root)
-    # Only the cell totals need the lookups' labels at every batch; the lookup
-    # sizes are checked once for the broadcast decision.
-    lookups.row_counts()
     query = (stream_ads(spark, location, max_files_per_trigger).writeStream
              .foreachBatch(lambda df, batch_id: process_batch(stores, lookups, outputs,
                                                               df, batch_id))

@@ -51,12 +51,6 @@ def test_scan_dimensions_keeps_repeats(edge):
     assert all(r.make_id is None for r in rows if r.dimension != "model")
 
 
-def test_lookups_are_checked_small_once(edge):
-    counts = edge.row_counts()
-    assert counts == {"make": 7, "model": 5, "km_class": 3, "hp_class": 2,
-                      "transmission_type": 2, "fuel_type": 3}
-
-
 def test_load_tables_reads_the_sample_data(spark, small_location):
     t = load_tables(spark, small_location)
     assert t.ads.count() > 0 and t.make.count() > 0

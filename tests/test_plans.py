@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from tasador.operators.selection import Selection
-from tasador.plans.cube import price_cube
+from tasador.jobs.store import daily_price_series_from_store, materialized_cube
+from tasador.operators.selection import Selection, cascade_filter
+from tasador.plans.cube import price_cube, selected_cube
 from tasador.plans.dashboard import daily_price_series
 from tasador.sources.tables import load_tables
 
@@ -45,3 +46,24 @@ def test_the_cube_aggregates_around_a_single_ad_shuffle(spark, small_location):
                       and "fuel_type_key" in x and "day" in x]
     assert len(cell_exchanges) == 1
     assert sum("partial_sum(price" in x for x in lines) == 1
+
+
+def test_a_selection_narrows_the_ads_before_the_explode(edge):
+    attributes = ["model", "km_range", "year", "hp_range", "transmission_type", "fuel_type"]
+    cube = price_cube(edge)
+    for row in cube.select("make_id", *attributes).distinct().collect():
+        selection = Selection(**row.asDict())
+        for depth in (1, 6):
+            part = Selection(row.make_id, **{name: row[name] for name in attributes[:depth]})
+            assert sorted(map(repr, selected_cube(edge, part).collect())) == \
+                sorted(map(repr, cascade_filter(cube, part).collect()))
+    optimized = selected_cube(edge, selection)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in optimized[optimized.index("Generate"):]
+
+
+def test_a_fresh_store_answers_without_the_ads(spark, small_location, scratch):
+    root = str(scratch / "fresh-store")
+    materialized_cube(spark, small_location, root=root)
+    series = daily_price_series_from_store(spark, small_location, root=root)
+    assert series.count() > 0
+    assert not any("ad_tracker_history" in name for name in series.inputFiles())

@@ -6,6 +6,7 @@ import uuid
 
 from conftest import EDGE_DIMENSIONS, edge_ad_rows
 
+from tasador.jobs.streams import streaming_price_cube
 from tasador.operators.options import model_options_by_make
 from tasador.plans.cube import price_cube
 from tasador.plans.dashboard import series_by_model
@@ -62,3 +63,11 @@ def test_restart_resumes_without_loss_or_double_counting(spark, scratch):
     again = run_cube_stream(spark, str(folder), root, outputs=("cells",))
     assert rows(again.price_cube()) == rows(stores.price_cube())
     assert rows(stores.price_cube()) == rows(price_cube(load_tables(spark, str(folder))))
+
+
+def test_the_next_run_goes_on_in_the_same_folder(spark, scratch):
+    location = split_tables(spark, scratch / f"standing-{uuid.uuid4().hex}", 2)
+    first = streaming_price_cube(spark, location)
+    again = streaming_price_cube(spark, location)
+    assert rows(again) == rows(first) == rows(price_cube(load_tables(spark, location)))
+    assert again.inputFiles() == first.inputFiles()
