@@ -6,16 +6,20 @@ go on; the last returns them with their shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tasador.config import new_run_folder
+from tasador.config import checkpointed, new_run_folder
 from tasador.llm.balanced_shards import balanced_shards
 from tasador.llm.benchmark_leaks import benchmark_leaks
 from tasador.llm.compression_bands import with_quality
 from tasador.llm.near_duplicates import near_duplicates
+from tasador.llm.row_numbers import PARTS, numbered
 from tasador.llm.source_mixing import mixed
 
+#: The column that carries the mixing order to the shards.
+POSITION = "mix_position"
+
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose word statistics and compression are those of prose."""
@@ -41,23 +45,23 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents, stored in the order in which sources keep to their weights."""
-    return mixed(docs, name="_position").orderBy("_position").select(*docs.columns)
+    """The same documents with their position in the order in which sources keep to their weights."""
+    return mixed(docs, name=POSITION).orderBy(POSITION)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents with their shard and slot: equal numbers in each, equal texts together.
 
-    Only ids and text digests take part in the search for shards.
+    The slots of a shard follow the mixing order, so that each shard read by slot keeps to
+    the sources' weights.  Only ids, positions and text digests take part in the search for shards.
     """
-    own = [c for c in docs.columns if c not in ("shard", "slot")]
-    copies = Window.partitionBy("_id", "_link").orderBy("_id")
-    keyed = (docs.select(*own, F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_id"),
-                         F.md5(F.coalesce("text", F.lit(""))).alias("_link"))
-             .withColumn("_copy", F.row_number().over(copies)))
-    placed = balanced_shards(keyed.select(F.col("_id").alias("doc_id"), F.col("_link").alias("link"), "_copy"))
-    return (keyed.join(placed.withColumnsRenamed({"doc_id": "_id", "link": "_link"}), ["_id", "_link", "_copy"])
-            .select(*own, "shard", "slot"))
+    if POSITION not in docs.columns:
+        docs = checkpointed(in_mixed_order(spark, docs, sf_dir))
+    items = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("link"), POSITION)
+    placed = checkpointed(balanced_shards(items).select(POSITION, "shard"))
+    end = (placed.agg(F.max(POSITION)).first()[0] or 0) + 1
+    slots = numbered(placed, "shard", [POSITION], f"{POSITION} * {PARTS} div {end}", "slot")
+    return docs.drop("shard", "slot").join(slots, POSITION).drop(POSITION)
 
 
 STAGES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from made_up_texts import prose
+from made_up_texts import make_docs, prose
 
 import corpus_pipeline
 
@@ -26,3 +26,16 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
     assert max(sizes) - min(sizes) <= 1
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_each_shard_read_by_slot_keeps_to_the_source_weights(spark, make_docs):
+    docs = make_docs([(k, f"text {k}", "rare" if k % 10 == 0 else "common") for k in range(4000)])
+    stored = corpus_pipeline.in_mixed_order(spark, docs, "").localCheckpoint()
+    place = {r.doc_id: r.mix_position for r in stored.collect()}
+    rows = corpus_pipeline.in_shards(spark, stored, "").orderBy("shard", "slot").collect()
+    for shard in range(8):
+        found = [r for r in rows if r.shard == shard]
+        assert [r.slot for r in found] == list(range(500))
+        assert [r.doc_id for r in found] == sorted((r.doc_id for r in found), key=place.get)
+        # One document in ten is rare, but its weight is a quarter for as long as the source lasts.
+        assert 0.15 < sum(r.source == "rare" for r in found[:160]) / 160 < 0.35
