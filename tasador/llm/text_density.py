@@ -17,6 +17,7 @@ import math
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import compress
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,27 +28,36 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 #: Elements that are part of a line; all others begin and end a block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q ruby rt rp "
              "s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements whose content is never part of the article.
-OUTSIDE = set("head script style noscript template nav header footer aside form button select textarea iframe "
-              "object svg canvas audio video dialog menu".split())
-#: Words in a class or id that mark menus, adverts, notices and comments.
+#: Elements whose content is not text of the page.
+NO_TEXT = set("head title script style noscript template button select textarea iframe object svg canvas audio video".split())
+#: Elements that surround the article, unless they hold it.
+OUTSIDE = set("nav header footer aside form dialog menu".split())
+#: Classes, ids and roles of menus, adverts, notices and comments, which surround it too.
 OUTSIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor sponsored promo banner cookie cookies "
                     "consent gdpr notice alert popup modal overlay menu nav navbar navigation breadcrumb breadcrumbs "
                     "header masthead footer sidebar comment comments respond disqus share sharing social related "
-                    "newsletter subscribe signup login widget".split())
+                    "newsletter subscribe signup login widget contentinfo complementary cookie-banner cookie-notice "
+                    "cookie-consent site-header site-footer page-footer main-menu main-nav site-nav "
+                    "comments-area comment-list related-posts share-buttons social-links ad-container".split())
 #: Elements that hold the article itself, whatever they are called.
 CORE = {"html", "body", "main", "article"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: What may stand in a page's head; anything else ends it.
+IN_HEAD = set("base link meta noscript script style template title".split())
 #: Start tags that end an open paragraph are all blocks; these also end their own kind.
-CLOSES_OWN = {"li", "dt", "dd", "tr", "td", "th", "option"}
+ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
+        "option": {"option"}}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "first", "last", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "prose", "outside")
 
-    def __init__(self, tag: str, parent: Node | None, first: int):
+    def __init__(self, tag: str, parent: Node | None, first: int, outside: bool = False):
         self.tag, self.parent, self.first, self.last = tag, parent, first, first
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+        self.chars = self.tags = self.link_chars = self.link_tags = self.prose = 0
         self.density = self.total = 0.0
+        self.outside = outside
 
 
 class PageTree(HTMLParser):
@@ -57,55 +67,72 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.body = self.open = Node("body", None, 0)
         self.nodes, self.pieces, self.block = [self.body], [], 0
-        self.outside: list[str] = []
         self.links = 0
         self.feed(html)
         self.close()
         while self.open is not self.body:
             self.leave()
         self.body.last = len(self.pieces)
+        self.settle_outside()
+        for node in reversed(self.nodes[1:]):
+            if not node.outside:
+                for name in ("chars", "tags", "link_chars", "link_tags"):
+                    setattr(node.parent, name, getattr(node.parent, name) + getattr(node, name))
+
+    def settle_outside(self) -> None:
+        """Leave out what surrounds the article, but nothing that holds it or most of the page's text."""
+        for node in reversed(self.nodes):
+            node.prose += node.chars - node.link_chars
+            if node.tag in NO_TEXT:
+                node.prose = 0
+            if node.parent is not None:
+                node.parent.prose += node.prose
+        cores = [n for n in self.nodes if n.tag in ("article", "main")]
+        largest = max((n.prose for n in cores), default=0)
+        holders = set()
+        for node in (n for n in cores if n.prose * 2 > largest):
+            while node is not None and node not in holders:
+                holders.add(node)
+                node = node.parent
+        for node in self.nodes[1:]:
+            held = node.tag not in NO_TEXT and (node in holders or node.prose * 2 > self.body.prose)
+            node.outside = node.parent.outside or node.outside and not held
 
     def leave(self) -> None:
         node, self.open = self.open, self.open.parent
         node.last = len(self.pieces)
         self.links -= node.tag == "a"
-        for name in ("chars", "tags", "link_chars", "link_tags"):
-            setattr(self.open, name, getattr(self.open, name) + getattr(node, name))
 
-    def leave_to(self, tag: str, stop: set[str]) -> None:
-        """Leave the nearest open ``tag`` and all within it, if none of ``stop`` is in between."""
+    def leave_to(self, tags: set[str], stop: set[str]) -> None:
+        """Leave the nearest open one of ``tags`` and all within it, if none of ``stop`` is in between."""
         node = self.open
-        while node is not self.body and node.tag != tag and node.tag not in stop:
+        while node is not self.body and node.tag not in tags and node.tag not in stop:
             node = node.parent
-        if node is not self.body and node.tag == tag:
+        if node is not self.body and node.tag in tags:
             while self.open is not node:
                 self.leave()
             self.leave()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self.outside:
-            if tag == self.outside[-1]:
-                self.outside.append(tag)
-            return
         if tag == "br":
             self.pieces.append((self.block, " "))
+        if self.open.tag == "head" and tag not in IN_HEAD:
+            self.leave()
         if tag not in INLINE:
             self.block += 1
-            self.leave_to("p", CORE | {"table", "td", "li", "div", "section"})
-            if tag in CLOSES_OWN:
-                self.leave_to(tag, {"ul", "ol", "dl", "table"})
-        names = {w for key, value in attrs if key in ("class", "id", "role") and value
-                 for w in re.split(r"[^a-z]+", value.lower())}
+            self.leave_to({"p"}, CORE | {"table", "td", "li", "div", "section"})
+            if tag in ENDS:
+                self.leave_to(ENDS[tag], {"ul", "ol", "dl", "table"})
         if tag in VOID or tag in ("html", "body"):
             self.open.tags += tag in VOID
-        elif tag in OUTSIDE or names & OUTSIDE_NAMES and tag not in CORE:
-            self.outside.append(tag)
-        else:
-            self.open = Node(tag, self.open, len(self.pieces))
-            self.nodes.append(self.open)
-            self.links += tag == "a"
-            self.open.tags += 1
-            self.open.link_tags += self.links > 0
+            return
+        names = {w for key, value in attrs if key in ("class", "id", "role") and value for w in value.lower().split()}
+        named = tag not in CORE and tag not in HEADINGS and not names.isdisjoint(OUTSIDE_NAMES)
+        self.open = Node(tag, self.open, len(self.pieces), named or tag in OUTSIDE or tag in NO_TEXT)
+        self.nodes.append(self.open)
+        self.links += tag == "a"
+        self.open.tags += 1
+        self.open.link_tags += self.links > 0
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -113,18 +140,12 @@ class PageTree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.outside:
-            if tag == self.outside[-1]:
-                self.outside.pop()
-            return
         if tag not in INLINE:
             self.block += 1
         if tag not in VOID:
-            self.leave_to(tag, set() if tag in CORE else CORE)
+            self.leave_to({tag}, set() if tag in CORE else CORE)
 
     def handle_data(self, data: str) -> None:
-        if self.outside:
-            return
         size = len("".join(data.split()))
         self.open.chars += size
         self.open.link_chars += size if self.links > 0 else 0
@@ -133,15 +154,21 @@ class PageTree(HTMLParser):
 
 def weigh(tree: PageTree) -> None:
     """Set each node's density, and the sum of its children's."""
-    body = tree.body
-    in_links = body.link_chars / max(1, body.chars)
+    in_links = tree.body.link_chars / max(1, tree.body.chars)
     for node in tree.nodes:
-        c, t, lc, lt = node.chars, max(1, node.tags), node.link_chars, node.link_tags
-        if c:
-            base = math.log(c / max(1, c - lc) * lc + in_links * c + math.e)
-            node.density = c / t * max(0.0, math.log(c / max(1, lc) * t / max(1, lt)) / math.log(max(2.0, base)))
-        if node.parent is not None:
-            node.parent.total += node.density
+        if not node.outside:
+            node.density = density(node.chars, node.tags, node.link_chars, node.link_tags, in_links)
+            if node.parent is not None:
+                node.parent.total += node.density
+
+
+def density(c: int, t: int, lc: int, lt: int, in_links: float) -> float:
+    """The composite density of ``c`` characters and ``t`` tags, ``lc`` and ``lt`` of them in links."""
+    if not c:
+        return 0.0
+    t = max(1, t)
+    base = math.log(c / max(1, c - lc) * lc + in_links * c + math.e)
+    return c / t * max(0.0, math.log(c / max(1, lc) * t / max(1, lt)) / math.log(max(2.0, base)))
 
 
 def article_nodes(tree: PageTree) -> list[Node]:
@@ -168,10 +195,13 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     tree = PageTree(html)
+    taken, chosen = set(article_nodes(tree)), bytearray(len(tree.pieces))
+    for node in tree.nodes:
+        if node in taken or node.outside:
+            chosen[node.first:node.last] = bytes([not node.outside]) * (node.last - node.first)
     blocks: dict[int, list[str]] = {}
-    for node in article_nodes(tree):
-        for block, piece in tree.pieces[node.first:node.last]:
-            blocks.setdefault(block, []).append(piece)
+    for block, piece in compress(tree.pieces, chosen):
+        blocks.setdefault(block, []).append(piece)
     texts = (" ".join("".join(pieces).split()) for _, pieces in sorted(blocks.items()))
     return "\n\n".join(text for text in texts if text)
 

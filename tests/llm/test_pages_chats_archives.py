@@ -27,6 +27,19 @@ def test_the_article_is_found_without_its_surroundings():
     assert main_text(f"<body><article>{sections}</article></body>").split("\n\n") == [p for p in PARTS for _ in "12"]
 
 
+def test_names_and_open_tags_do_not_remove_the_article():
+    text = f"<p>{PARTS[0]}</p><p>{PARTS[1]}</p>"
+    whole = "\n\n".join(["Title", *PARTS[:2]])
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<div id='no-sidebar'>", "</div>"),
+                       ("<div class='widget'>", "</div>"), ("<form id='page'>", "</form>")):
+        for inner in ("article", "div"):
+            page = f"<body>{start}<{inner}><h1 class='entry-header'>Title</h1>{text}</{inner}>{end}</body>"
+            assert main_text(page) == whole
+    assert main_text(f"<article><h1>Title</h1><p class='ad'>buy this<p>{PARTS[0]}<p>{PARTS[1]}</article>") == whole
+    listed = f"<ul><li class='ad'>buy this<li>{PARTS[0]}<li>{PARTS[1]}</ul>"
+    assert main_text(f"<head><title>t</title><body><article><h1>Title</h1>{listed}</article>") == whole
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "plain & simple"), (5, "<div>" * 3000 + "deep"), (5, "</p></div><br/>x")]
     pages = spark.createDataFrame([(i, h, "own") for i, h in rows], "page_id long, html string, text string")
