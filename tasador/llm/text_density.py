@@ -8,7 +8,8 @@ of links are the reverse.  For each node of the page's tree the density is
 with C characters and T tags in the node, LC and LT of them in links, and Cb and
 LCb for the whole body.  The node whose children have the largest sum of densities
 is the core of the article.  The lowest density on its path to the body is the
-threshold for parts beside it that belong to the article too.
+threshold for all other blocks of the page, at any level, that belong to the article
+too.  Headings are short and go with the text below them.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ OUTSIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor spo
                     "comments-area comment-list related-posts share-buttons social-links ad-container".split())
 #: Elements that hold the article itself, whatever they are called.
 CORE = {"html", "body", "main", "article"}
+#: A paragraph of so many characters without links is always dense enough.
+PLAIN_CHARS = 50
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: What may stand in a page's head; anything else ends it.
 IN_HEAD = set("base link meta noscript script style template title".split())
@@ -171,8 +174,31 @@ def density(c: int, t: int, lc: int, lt: int, in_links: float) -> float:
     return c / t * max(0.0, math.log(c / max(1, lc) * t / max(1, lt)) / math.log(max(2.0, base)))
 
 
+def titles(tree: PageTree, parts: list[Node]) -> list[Node]:
+    """The headings, however short, that are followed by a part of the article before the next such heading.
+
+    The part must lie beside the heading or what wraps it; only a title of the first level may stand elsewhere.
+    """
+    chosen = bytearray(len(tree.pieces))
+    for node in parts:
+        chosen[node.first:node.last] = b"\1" * (node.last - node.first)
+    found, ends = [], {}
+    for node in reversed(tree.nodes):
+        if node.tag not in HEADINGS or node.outside:
+            continue
+        around = node.parent
+        while around.parent is not None and around.chars == node.chars:
+            around = around.parent
+        end = min([len(chosen) if node.tag == "h1" else around.last,
+                   *(first for tag, first in ends.items() if tag <= node.tag)])
+        if chosen.find(1, node.last, end) >= 0:
+            found.append(node)
+        ends[node.tag] = node.first
+    return found
+
+
 def article_nodes(tree: PageTree) -> list[Node]:
-    """The subtrees that make up the article, in page order."""
+    """The subtrees that make up the article."""
     weigh(tree)
     best = max(tree.nodes, key=lambda n: n.total)
     if not best.total:
@@ -185,9 +211,12 @@ def article_nodes(tree: PageTree) -> list[Node]:
             return [node]
     if best.parent is None:
         return [best]
-    least = min(node.density for node in path)
-    return [n for n in tree.nodes
-            if n is best or n.parent is best.parent and n.tag == best.tag and n.density >= least]
+    in_links = tree.body.link_chars / max(1, tree.body.chars)
+    least = min(density(PLAIN_CHARS, 1, 0, 0, in_links), *(node.density for node in path))
+    holders = set(path[1:])
+    parts = [n for n in tree.nodes
+             if n is best or n.density >= least and n not in holders and n.tag not in INLINE]
+    return parts + titles(tree, parts)
 
 
 def main_text(html: str | None) -> str:

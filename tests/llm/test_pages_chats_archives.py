@@ -40,6 +40,15 @@ def test_names_and_open_tags_do_not_remove_the_article():
     assert main_text(f"<head><title>t</title><body><article><h1>Title</h1>{listed}</article>") == whole
 
 
+def test_dense_parts_of_every_tag_and_level_belong_to_the_article():
+    lead, quote, item, late = (prose(20 + k, 30) for k in range(4))
+    menu = "".join(f"<li><a href='/{k}'>entry {k}</a></li>" for k in range(20))
+    page = (f"<body><ul>{menu}</ul><div><h1>Title</h1><p>{lead}</p><div><p>{PARTS[0]}</p><p>{PARTS[1]}</p><p>{PARTS[2]}</p></div>"
+            f"<blockquote>{quote}</blockquote><ul><li>{item}</li></ul></div><div><div><div><h2>More</h2><table><tr><td>{late}"
+            f"</table></div></div></div><div><h3>Links</h3><ul>{menu}</ul></div></body>")
+    assert main_text(page).split("\n\n") == ["Title", lead, *PARTS[:3], quote, item, "More", late]
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "plain & simple"), (5, "<div>" * 3000 + "deep"), (5, "</p></div><br/>x")]
     pages = spark.createDataFrame([(i, h, "own") for i, h in rows], "page_id long, html string, text string")
