@@ -44,6 +44,10 @@ OUTSIDE_NAMES = set("ad ads advert adverts advertisement advertising sponsor spo
 CORE = {"html", "body", "main", "article"}
 #: A paragraph of so many characters without links is always dense enough.
 PLAIN_CHARS = 50
+#: From so many tags in links on, a block can be a list of links.
+LIST_LINKS = 3
+#: Blocks that are kept or left out as one.
+WHOLE = {"p", "ul", "ol", "dl", "table", "blockquote", "pre"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: What may stand in a page's head; anything else ends it.
 IN_HEAD = set("base link meta noscript script style template title".split())
@@ -156,12 +160,12 @@ class PageTree(HTMLParser):
 
 
 def weigh(tree: PageTree) -> None:
-    """Set each node's density, and the sum of its children's."""
+    """Set each node's density, and the sum of those of the blocks in it."""
     in_links = tree.body.link_chars / max(1, tree.body.chars)
     for node in tree.nodes:
         if not node.outside:
             node.density = density(node.chars, node.tags, node.link_chars, node.link_tags, in_links)
-            if node.parent is not None:
+            if node.parent is not None and node.tag not in INLINE:
                 node.parent.total += node.density
 
 
@@ -197,22 +201,35 @@ def titles(tree: PageTree, parts: list[Node]) -> list[Node]:
     return found
 
 
+def leave_link_lists(tree: PageTree, least: float, holders: set[Node]) -> None:
+    """Leave out thin blocks that consist mostly of links, also within the article.
+
+    Paragraphs, lists, tables and quotes that are not such blocks stay whole.
+    """
+    whole_to = 0
+    for node in tree.nodes:
+        if node.outside or node in holders or node.first < whole_to or node.tag in INLINE or node.tag in HEADINGS:
+            continue
+        if node.density < least and node.link_chars * 2 > node.chars and node.link_tags >= LIST_LINKS:
+            node.outside = True
+        elif node.tag in WHOLE:
+            whole_to = node.last
+
+
 def article_nodes(tree: PageTree) -> list[Node]:
     """The subtrees that make up the article."""
     weigh(tree)
     best = max(tree.nodes, key=lambda n: n.total)
     if not best.total:
         return [tree.body]
+    while best.tag in WHOLE:
+        best = best.parent
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
-    for node in reversed(path):
-        if node.tag in ("article", "main"):
-            return [node]
-    if best.parent is None:
-        return [best]
     in_links = tree.body.link_chars / max(1, tree.body.chars)
     least = min(density(PLAIN_CHARS, 1, 0, 0, in_links), *(node.density for node in path))
+    leave_link_lists(tree, least, set(path))
     holders = set(path[1:])
     parts = [n for n in tree.nodes
              if n is best or n.density >= least and n not in holders and n.tag not in INLINE]

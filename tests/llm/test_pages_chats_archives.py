@@ -49,6 +49,20 @@ def test_dense_parts_of_every_tag_and_level_belong_to_the_article():
     assert main_text(page).split("\n\n") == ["Title", lead, *PARTS[:3], quote, item, "More", late]
 
 
+def test_density_decides_with_and_without_article_tags():
+    links = "".join(f"<li><a href='/{k}'>{prose(60 + k, 6)}</a></li>" for k in range(12))
+    parts = [f"<h2>Part {k}</h2><p>{text} <a href='/'>source</a></p><p>Yes.</p>" for k, text in enumerate(PARTS)]
+    expected = [t for k, text in enumerate(PARTS) for t in (f"Part {k}", f"{text} source", "Yes.")]
+    for tag in ("article", "section", "div"):
+        inner = "".join(f"<{tag}>{part}</{tag}>" for part in parts)
+        for outer in ("main", "div"):
+            page = f"<body><ul>{links}</ul><{outer}>{inner}<div><ul>{links}</ul></div></{outer}><p>(c) me</p></body>"
+            assert main_text(page).split("\n\n") == expected
+        assert main_text(f"<body><ul>{links}</ul>{inner}<ul>{links}</ul></body>").split("\n\n") == expected
+    flat = f"<main><ul>{links}</ul>{''.join(parts)}<ul>{links}</ul></main>"
+    assert main_text(flat).split("\n\n") == expected
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "<p"), (4, "plain & simple"), (5, "<div>" * 3000 + "deep"), (5, "</p></div><br/>x")]
     pages = spark.createDataFrame([(i, h, "own") for i, h in rows], "page_id long, html string, text string")
