@@ -3,8 +3,9 @@
 Documents that share a link value, such as equal texts, are linked.  All start in
 a shard drawn by hash.  In each round linked documents move to the shard that holds
 most of their neighbours, as far as that shard has room; the quota leaves linked
-documents no more than a shard's fair share.  Documents without links then even
-out the shards exactly, so that few links are cut.
+documents no more than a shard's fair share.  Full shards cannot take anyone in, so
+groups that are then still apart, though they would fit, change places as wholes.
+Documents without links then even out the shards exactly, so that few links are cut.
 """
 
 from __future__ import annotations
@@ -48,6 +49,68 @@ def propagate(nodes: DataFrame, shards: int, quota: int, turn: int) -> tuple[Dat
     return after.drop("moves"), after.where("moves").count()
 
 
+def fair_shares(rows: int, shards: int) -> list[int]:
+    return [rows // shards + (s < rows % shards) for s in range(shards)]
+
+
+def places(groups: dict[int, int], room: list[int], spread: bool) -> tuple[int, list[tuple[int, int, int, int]]]:
+    """How many groups find no room, and (members, start, end, shard) for the others.
+
+    ``groups`` has the number of groups of each size; those numbered from start to end - 1
+    among their size go to the shard.  Large groups choose first.  They are dealt evenly
+    over the shards, or else fill one after the other.
+    """
+    room, found, left = list(room), [], 0
+    for members, count in sorted(groups.items(), reverse=True):
+        start = 0
+        for most in [-(-count // len(room)), count] if spread else [count]:
+            for shard, free in enumerate(room):
+                taken = min(most, count - start, free // members)
+                if taken:
+                    found.append((members, start, start + taken, shard))
+                    room[shard] -= taken * members
+                    start += taken
+        left += count - start
+    return left, found
+
+
+def reunited(linked: DataFrame, due: list[int]) -> DataFrame:
+    """``linked`` with the groups in one shard each that fit one but were left apart.
+
+    They go where the other groups leave room; if that is in too small pieces, all groups
+    are placed anew.  Only the numbers of groups of each size are looked at as a whole.
+    Groups that no shard can take whole lose their mark ``linked`` and fill what is left.
+    """
+    groups = checkpointed(linked.groupBy("link").agg(F.count("*").alias("members"), F.min("shard").alias("low"), F.max("shard").alias("high"))
+                          .select("link", "members", F.expr("if(low = high, low, -1)").alias("home")))
+    kinds = groups.groupBy("members", "home").count().collect()
+    room, every, apart = list(due), {}, {}
+    for members, home, count in kinds:
+        if members <= due[0]:
+            every[members] = every.get(members, 0) + count
+            if home < 0:
+                apart[members] = count
+            else:
+                room[home] -= members * count
+    if len(every) < len({k["members"] for k in kinds}):
+        large = groups.where(F.col("members") > due[0]).select("link")
+        for shard, count in linked.join(F.broadcast(large), "link", "left_semi").groupBy("shard").count().collect():
+            room[shard] -= count
+    fits = min(room) >= 0
+    if fits and not apart:
+        return linked
+    plans = [(*places(apart, room, True), f"home < 0 AND members <= {due[0]}")] if fits else []
+    if not plans or plans[0][0]:
+        plans += [(*places(every, due, spread), "true") for spread in (True, False)]
+    _, found, movers = min(plans, key=lambda plan: plan[0])
+    rooms = linked.sparkSession.createDataFrame(found, "size long, start long, end long, into int")
+    moved = (numbered(groups.where(movers), "members", ["link"], f"pmod(xxhash64(link), {PARTS})", "nth")
+             .join(F.broadcast(rooms), F.expr("members = size AND nth >= start AND nth < end"), "left")
+             .select("link", "into", F.col("into").isNotNull().alias("whole")))
+    return (linked.join(moved, "link", "left").withColumn("shard", F.coalesce("into", "shard"))
+            .withColumn("linked", F.coalesce("whole", "linked")).select(*linked.columns))
+
+
 def evened(placed: DataFrame, shards: int) -> DataFrame:
     """Give every row a slot and move rows out of full shards until counts differ by one at most.
 
@@ -55,7 +118,7 @@ def evened(placed: DataFrame, shards: int) -> DataFrame:
     """
     held = {r["shard"]: r["count"] for r in placed.groupBy("shard").count().collect()}
     have = [held.get(s, 0) for s in range(shards)]
-    due = [sum(have) // shards + (s < sum(have) % shards) for s in range(shards)]
+    due = fair_shares(sum(have), shards)
     over, under = [0], [0]
     for s in range(shards):
         over.append(over[-1] + max(0, have[s] - due[s]))
@@ -77,8 +140,9 @@ def balanced_shards(items: DataFrame, shards: int = 8, rounds: int = 12) -> Data
 
     ``items`` needs doc_id and link; rows with equal link are linked, a null links
     with nothing.  Numbers of rows per shard differ by one at most.  Linked rows
-    share a shard unless they are too many for one.  Rounds end when nothing moves,
-    or after ``rounds``.  Repeated rows are linked like others and each get a slot;
+    share a shard unless they are too many for one, or groups of such sizes cannot
+    fill the shards evenly.  Rounds end when nothing moves, or after ``rounds``; what
+    they leave apart is then placed group by group.  Repeated rows are linked like others and each get a slot;
     other columns stay, and earlier columns of the result's names are replaced.
     """
     kept = [c for c in items.columns if c not in ("shard", "slot", "linked")]
@@ -87,9 +151,10 @@ def balanced_shards(items: DataFrame, shards: int = 8, rounds: int = 12) -> Data
         items.select(*kept).join(groups, "link", "left").select(*kept, F.coalesce("linked", F.lit(False)).alias("linked"))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")))
     linked, single = nodes.where("linked"), nodes.where("NOT linked")
-    quota = nodes.count() // shards
+    due = fair_shares(nodes.count(), shards)
     for turn in range(rounds):
-        linked, moves = propagate(linked, shards, quota, turn)
+        linked, moves = propagate(linked, shards, due[-1], turn)
         if not moves:
             break
+    linked = checkpointed(reunited(linked, due))
     return evened(linked.unionByName(single), shards).select(*kept, "shard", "slot")

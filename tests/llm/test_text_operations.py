@@ -88,3 +88,19 @@ def test_shards_are_even_and_keep_linked_rows_together(spark):
     assert balanced_shards(items.limit(0), 4).count() == 0
     nameless = items.limit(3).withColumn("doc_id", F.lit(None).cast("long"))
     assert balanced_shards(nameless, 8).count() == 3
+
+
+def test_groups_stay_whole_when_every_row_has_a_copy(spark):
+    def split(links, shards):
+        items = spark.createDataFrame(list(enumerate(links)), "doc_id long, link string")
+        homes, sizes = {}, Counter()
+        for r in balanced_shards(items, shards).collect():
+            homes.setdefault(r.link, set()).add(r.shard)
+            sizes[r.shard] += 1
+        assert sum(sizes.values()) == len(links) and max(sizes.values()) - min(sizes.values()) <= 1
+        return sum(len(found) > 1 for found in homes.values())
+
+    assert split([f"pair{k // 2}" for k in range(1600)], 8) == 0
+    assert split([f"three{k // 3}" for k in range(6)] + [f"two{k // 2}" for k in range(6)], 2) == 0
+    # Shards of 15 rows cannot be filled with pairs alone.
+    assert split([f"pair{k // 2}" for k in range(60)], 4) == 2
