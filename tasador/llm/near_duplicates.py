@@ -30,7 +30,7 @@ from tasador.config import checkpointed
 from tasador.llm.components import connected_components
 from tasador.llm.words import MULTIPLIER, SHIFT, WordHashes, shingles, words
 
-SIGNED = "doc_id long, n_shingles long, set_key binary, bands array<long>, signature binary"
+SIGNED = "row_key long, named boolean, n_shingles long, set_key binary, bands array<long>, signature binary"
 SHINGLE_BLOCK = 512
 
 
@@ -70,7 +70,12 @@ def minima(found: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.nd
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+    """(row_key, named, text): rows are found again by their doc_id, or without one by their text's hash.
+
+    No key is null, since pandas would round whole numbers beside nulls.
+    """
+    doc_id, text = F.col("doc_id").cast("long"), F.col("text").cast("binary")
+    return docs.select(F.coalesce(doc_id, F.xxhash64(text)).alias("row_key"), doc_id.isNotNull().alias("named"), text.alias("text"))
 
 
 def signed(docs: DataFrame, how: Similarity) -> DataFrame:
@@ -85,19 +90,19 @@ def signed(docs: DataFrame, how: Similarity) -> DataFrame:
         hashes = WordHashes()
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            for row_key, named, text in zip(batch["row_key"], batch["named"], batch["text"]):
                 found = shingle_set(text, how.shingle_words, hashes)
                 if not len(found):
-                    rows.append((doc_id, 0, None, None, None))
+                    rows.append((row_key, named, 0, None, None, None))
                     continue
                 least = minima(found, factors, offsets)
                 buckets = starts.copy()
                 for part in least.reshape(how.bands, how.rows).T:
                     buckets = (buckets ^ part) * MULTIPLIER
                     buckets ^= buckets >> SHIFT
-                rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()),
+                rows.append((row_key, named, len(found), xxhash.xxh3_128_digest(found.tobytes()),
                              buckets.view(np.int64), least.astype(np.uint8).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands", "signature"])
+            yield pd.DataFrame(rows, columns=["row_key", "named", "n_shingles", "set_key", "bands", "signature"])
 
     return texts_of(docs).mapInPandas(sign, SIGNED)
 
@@ -112,7 +117,7 @@ def full_sets(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame
             yield pd.DataFrame({"set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
                                 "shingles": [s.view(np.int64) for s in sets]})
 
-    texts = texts_of(docs).join(classes.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = texts_of(docs).join(classes.select("row_key").distinct(), "row_key", "left_semi")
     sets = texts.mapInPandas(collect, "set_key binary, shingles array<long>")
     return (sets.join(classes.select("class_no", "set_key"), "set_key")
             .groupBy("class_no").agg(F.first("shingles").alias("shingles")))
@@ -237,10 +242,10 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity()) -> DataFram
     like any other and not kept if a similar document has one.  Repeated rows
     are copies of each other and each get a result row.
     """
-    features = checkpointed(signed(docs, how))
+    features = checkpointed(signed(docs, how)).withColumn("doc_id", F.expr("if(named, row_key, NULL)"))
     classes = checkpointed(
         features.where("n_shingles > 0").groupBy("set_key")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
+        .agg(F.min("doc_id").alias("doc_id"), F.min("row_key").alias("row_key"), F.count("*").alias("copies"),
              F.first("n_shingles").cast("long").alias("n_shingles"),
              F.first("bands").alias("bands"), F.first("signature").alias("signature"))
         .withColumn("class_no", F.monotonically_increasing_id()))

@@ -64,6 +64,15 @@ def test_rows_without_id_repeated_rows_and_no_rows(make_docs):
     assert near_duplicates(make_docs([])).collect() == []
 
 
+def test_near_copies_without_id_are_linked(make_docs):
+    words = prose(3, 100).split()
+    left, right = " ".join(["new", *words[1:]]), " ".join([*words[:90], *"a b c d e f g h i j".split()])
+    middle = " ".join(words)
+    found = near_duplicates(make_docs([(2**60 + 1, left, "a"), (None, middle, "a"), (2**60 + 3, right, "a")])).collect()
+    assert {(r.doc_id, r.component_id, r.kept) for r in found} == {
+        (2**60 + 1, 2**60 + 1, True), (None, 2**60 + 1, False), (2**60 + 3, 2**60 + 1, False)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(100, 160)] + [(7, 3), (3, 7), (4, 4)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
