@@ -29,12 +29,14 @@ def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    A document without an id stays only if no similar one has an id.
+    A document without an id stays only if no similar one has an id.  Different texts
+    may share an id; rows with equal id and text are one document.
     """
-    late_id = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), late_id))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
     report = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    kept = report.where("kept").select(F.col("doc_id").alias("_key"))
+    groups = report.select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first.alias("_key"))
     return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 

@@ -39,3 +39,9 @@ def test_each_shard_read_by_slot_keeps_to_the_source_weights(spark, make_docs):
         assert [r.doc_id for r in found] == sorted((r.doc_id for r in found), key=place.get)
         # One document in ten is rare, but its weight is a quarter for as long as the source lasts.
         assert 0.15 < sum(r.source == "rare" for r in found[:160]) / 160 < 0.35
+
+
+def test_different_texts_with_one_id_all_stay(spark, make_docs):
+    docs = make_docs([(1, prose(1, 80), "a"), (1, prose(2, 80), "b"), (1, prose(3, 80), "c"), (2, prose(3, 80), "c")])
+    found = corpus_pipeline.one_of_each(spark, docs, "").collect()
+    assert {(r.doc_id, r.text) for r in found} == {(1, prose(k, 80)) for k in (1, 2, 3)} and len(found) == 3
