@@ -9,8 +9,10 @@ from tasador.llm.balanced_shards import balanced_shards
 from tasador.llm.benchmark_leaks import benchmark_leaks
 from tasador.llm.compression_bands import with_quality
 from tasador.llm.near_duplicates import Similarity, near_duplicates
+from tasador.llm.periodic_runs import periodic_runs
 from tasador.llm.source_mixing import mixed
 from tasador.llm.text_density import extracted
+from tasador.llm.text_language import predicted_languages
 from tasador.llm.text_scoring import scored
 from tasador.llm.url_language_model import judged
 from tasador.llm.url_rules import fitting_rule, host_and_path
@@ -80,3 +82,20 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reading order of all documents in which sources keep to their weights."""
     return mixed(table(spark, sf_dir, "documents").select("doc_id", "source"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number and longest of the periodic runs of each document, with digests of all runs and of the rest."""
+    longest = "array_max(transform(runs, r -> struct(r.length AS length, -r.start AS start, -r.period AS period)))"
+    lines = "array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')"
+    found = periodic_runs(docs).withColumn("longest", F.expr(longest))
+    return found.selectExpr(
+        "doc_id", "bigint(size(runs)) AS n_runs", "-longest.start AS start", "longest.length", "-longest.period AS period",
+        "1000 * longest.length div -longest.period AS exponent_milli",
+        f"sha2({lines}, 256) AS runs_sha256", "sha2(collapsed, 256) AS collapsed_sha256")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of all documents; one in four is held out of the training."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4
+    return predicted_languages(table(spark, sf_dir, "documents"), fold == 2)
