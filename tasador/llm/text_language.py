@@ -36,12 +36,16 @@ def sampled(labelled: DataFrame, how: Sample, window: int) -> list:
 
     Where a language has fewer texts than windows are wanted, each text gives several.
     """
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("texts"))
-    chance = F.pmod(F.xxhash64("text", F.lit(how.seed)), F.lit(1 << 30)) / F.lit(1 << 30)
-    each = F.ceil(F.lit(how.per_language) / F.col("texts")).cast("int")
+    # One row for each label that the network can give; texts themselves aren't moved.
+    sizes = labelled.groupBy("lang").count().collect()
+    if not sizes:
+        return []
+    texts = F.create_map(*[F.lit(value) for row in sizes for value in (row["lang"], row["count"])])[F.col("lang")]
+    chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(how.seed)), F.lit(1 << 30)) / F.lit(1 << 30)
+    each = F.ceil(F.lit(how.per_language) / texts).cast("int")
     room = F.greatest(F.octet_length("text") - F.lit(window), F.lit(0)) + 1
-    place = F.pmod(F.xxhash64("text", "turn"), room).cast("int")
-    return (labelled.join(sizes, "lang").where(chance * F.col("texts") < how.per_language)
+    place = F.pmod(F.xxhash64("doc_id", "text", "turn"), room).cast("int")
+    return (labelled.where(chance * texts < how.per_language)
             .withColumn("turn", F.explode(F.sequence(F.lit(1), each)))
             .select("lang", F.col("text").cast("binary").substr(place + 1, F.lit(window)).alias("part"))
             .orderBy("lang", "part").collect())
