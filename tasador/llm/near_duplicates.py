@@ -22,7 +22,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -168,7 +168,10 @@ def still_apart(members: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def links_within(group: pd.DataFrame, how: Similarity) -> list[tuple[int, int]]:
-    """Similar pairs from different components among the classes of one group.
+    """Pairs from different components that may be similar, among the classes of one group.
+
+    Shingles come in a short form, in which two may look alike: similar pairs are always
+    found, and hardly any others.
 
     One side of each such pair lies outside the largest component, so only those
     classes are compared with the others.  A pair that shares several bands is
@@ -197,11 +200,17 @@ def links_within(group: pd.DataFrame, how: Similarity) -> list[tuple[int, int]]:
     return links
 
 
+def short(hashes: str) -> Column:
+    """31 bits of each of these hashes."""
+    return F.transform(hashes, lambda x: F.pmod(x, F.lit(1 << 31)).cast("int")).alias(hashes)
+
+
 def remaining_links(apart: DataFrame, classes: DataFrame, sets: DataFrame, how: Similarity) -> DataFrame:
     """Compare what hubs left apart, each with each, in groups of bounded size.
 
     A bucket with more shingles than ``block_shingles`` is dealt into parts, and
-    every two parts meet in one group.
+    every two parts meet in one group.  A class is sent to many groups, so it carries
+    short hashes; only the few pairs found are compared in full.
     """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -211,8 +220,11 @@ def remaining_links(apart: DataFrame, classes: DataFrame, sets: DataFrame, how:
     grouped = (apart.withColumn("part", F.pmod(F.xxhash64("class_no"), parts))
                .withColumn("met", F.explode(F.sequence(F.lit(0), parts - 1)))
                .withColumn("first", F.least("part", "met")).withColumn("second", F.greatest("part", "met"))
-               .join(classes.select("class_no", "bands", "signature"), "class_no").join(sets, "class_no"))
-    return grouped.groupBy("bucket", "first", "second").applyInPandas(compare, "a long, b long")
+               .join(classes.select("class_no", short("bands"), "signature"), "class_no")
+               .join(sets.select("class_no", short("shingles")), "class_no")
+               .drop("n_shingles", "volume", "met"))
+    found = grouped.groupBy("bucket", "first", "second").applyInPandas(compare, "a long, b long")
+    return confirmed(found.distinct(), sets, how)
 
 
 def class_links(docs: DataFrame, classes: DataFrame, how: Similarity) -> DataFrame:
