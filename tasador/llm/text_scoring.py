@@ -27,6 +27,8 @@ from tasador.llm.text_batches import slices
 
 #: The end of a text counts as a word; no real word is a line end.
 END = b"\n"
+#: Texts run side by side through the model; with fewer at once, one long text holds up all others.
+SLICE_BYTES = 12_000_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) of all words and ends; each task adds up its own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             found = Tokens.of(batch.column("text"))
             yield pa.record_batch({"word": pa.array(found.distinct, pa.binary()),
                                    "n": np.bincount(found.codes, minlength=len(found.distinct))})
@@ -163,7 +165,7 @@ def trained(texts: DataFrame, vocabulary: Vocabulary, how: Training) -> tuple[We
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ranks, unit_of = shared.value.ranks(), shared.value.unit_of()
             learner, seen = Learner(start, layout, rate), 0
-            for batch in slices(batches):
+            for batch in slices(batches, most=SLICE_BYTES):
                 if batch.num_rows:
                     found = Tokens.of(batch.column("text"))
                     learner.learn(unit_of[ranks.of(found.distinct)][found.codes])
@@ -219,7 +221,7 @@ def scored(docs: DataFrame, held_out: Column, how: Training = Training()) -> Dat
         ranks, unit_of = known.ranks(), known.unit_of()
         gains = np.log10(np.concatenate([known.counts, np.zeros(len(known.group_size))]) + 1)
         spread = np.log10(known.group_size + known.group_words + 1)
-        for batch in slices(batches):
+        for batch in slices(batches, most=SLICE_BYTES):
             found = Tokens.of(batch.column("text"))
             places = ranks.of(found.distinct)
             units = unit_of[places]
