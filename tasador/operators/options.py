@@ -53,8 +53,12 @@ def _ordered(nulls_first: bool) -> list[Column]:
 
 
 def number_options(options: DataFrame, within: list[str], nulls_first: bool = True) -> DataFrame:
-    """Distinct options numbered from 1 within ``within``, in listing order."""
-    distinct = options.distinct()
+    """Distinct options numbered from 1 within ``within``, in listing order.
+
+    Buckets that share a name are one option, listed where the first of them stands.
+    """
+    distinct = options.groupBy(*[c for c in options.columns if c != "sort_number"]).agg(
+        F.min("sort_number").alias("sort_number"))
     w = Window.partitionBy(*within).orderBy(*_ordered(nulls_first))
     return distinct.withColumn("position", F.row_number().over(w).cast(T.IntegerType()))
 

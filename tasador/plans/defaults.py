@@ -88,12 +88,17 @@ def most_frequent_year(cube: DataFrame) -> int | None:
 
 def busiest_level_value(cube: DataFrame, selection: Selection, level: str):
     """The non-NULL value of ``level`` on the most cube rows matching the
-    selection's applied levels (ties: first in the level's listing order)."""
+    selection's applied levels (ties: first in the level's listing order).
+
+    Rows of buckets that share a name count together."""
     rows = cube.where((F.col("make_id") == F.lit(selection.make_id))
                       & level_predicate(selection.applied_levels())
                       & F.col(level).isNotNull())
-    keys = [level] + ([LEVEL_SORT_ID[level]] if level in LEVEL_SORT_ID else [])
-    return _most_frequent(rows, keys, listing_order(level))
+    if level in LEVEL_SORT_ID:
+        row = (rows.groupBy(level).agg(F.count("*").alias("rows"), F.min(LEVEL_SORT_ID[level]).alias("first_id"))
+               .orderBy(F.desc("rows"), "first_id").first())
+        return None if row is None else row[level]
+    return _most_frequent(rows, [level], listing_order(level))
 
 
 def opening_selection(t: Tables, depth: int = 1, make_id: int | None = None,

@@ -27,4 +27,4 @@ SELECT make_id, model, km_range, year, hp_range, transmission_type, level, value
                                             transmission_type, level
                                ORDER BY sort_number NULLS FIRST, value NULLS FIRST) AS INTEGER)
          AS position
-FROM opts
+FROM (SELECT * EXCLUDE (sort_number), min(sort_number) AS sort_number FROM opts GROUP BY ALL)

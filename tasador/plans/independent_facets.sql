@@ -9,4 +9,4 @@ opts AS (
 SELECT facet, value,
        CAST(row_number() OVER (PARTITION BY facet
                                ORDER BY sort_number NULLS LAST, value NULLS LAST) AS INTEGER) AS position
-FROM opts
+FROM (SELECT * EXCLUDE (sort_number), min(sort_number) AS sort_number FROM opts GROUP BY ALL)

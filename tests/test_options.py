@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from compare import difference, duckdb_with_tables
+from conftest import EDGE_DIMENSIONS, day, write_tables
+
+from tasador.jobs import options as jobs
 from tasador.operators.options import (cascade_options, independent_facets, level_options,
                                        make_model_options, model_options_by_make, option_tree)
 from tasador.operators.selection import Selection
 from tasador.plans.cube import price_cube
+from tasador.plans.reference_sql import reference_sql
 
 
 def facets(df):
@@ -83,3 +88,23 @@ def test_option_tree_holds_every_cascade(edge):
                     and depth <= len(sel.applied_levels()):
                 got.add((r.level, r.value, r.position))
         assert got == expected
+
+
+def test_buckets_with_one_name_are_one_option(spark, scratch):
+    """Seven prices under two ids named alike outnumber four under a third id."""
+    shared = {**EDGE_DIMENSIONS, "km_class": [(1, "low"), (2, "high"), (3, "low")],
+              "hp_class": [(1, "strong"), (2, "weak"), (3, "strong")]}
+
+    def ad(number, km, hp, year, days):
+        return (number, 1, 10, year, km, hp, 1, 1, [(day(d), 100) for d in range(days)], None)
+
+    ads = [ad(1, 1, 1, 2001, 3), ad(2, 3, 3, 2001, 3), ad(3, 2, 2, 2002, 4), ad(4, 1, 2, 2001, 4)]
+    location = write_tables(spark, scratch / "one-name", ads, shared)
+    tables = duckdb_with_tables(location)
+    for name in ("facet_year", "facet_transmission", "facet_fuel", "independent_facets",
+                 "independent_facets_by_make", "drilldown_option_tree", "cascade_options"):
+        assert difference(getattr(jobs, name)(spark, location), tables, reference_sql(name))[:2] == (0, 0), name
+    assert [r.year for r in jobs.facet_year(spark, location).collect()] == [2001]
+    selection = Selection(make_id=1, model="City", km_range="low", year=2001)
+    got = facets(jobs.cascade_options(spark, location, selection))
+    assert got["km_range"] == ["low", "high"] and got["hp_range"] == ["strong", "weak"]
