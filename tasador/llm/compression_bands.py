@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from tasador.llm.words import words
 
 SYMBOLS = b"#*$%&|<>"
+#: Bytes that go on with a character in UTF-8; all others begin one, in damaged texts too.
+CONTINUED = bytes(range(0x80, 0xC0))
 WINDOW = 8
 
 
@@ -95,7 +97,7 @@ def measures(text: bytes | None, rules: CompressionBands, compress) -> tuple:
     """The values of ``MEASURES`` for one text."""
     text = text or b""
     found = words(text)
-    return (len(found), len(b"".join(found).decode()), len(text) - len(text.translate(None, SYMBOLS)),
+    return (len(found), len(b"".join(found).translate(None, CONTINUED)), len(text) - len(text.translate(None, SYMBOLS)),
             duplicate_lines(text), repeated_window_words(found), *compression(text, rules, compress))
 
 

@@ -104,3 +104,10 @@ def test_groups_stay_whole_when_every_row_has_a_copy(spark):
     assert split([f"three{k // 3}" for k in range(6)] + [f"two{k // 2}" for k in range(6)], 2) == 0
     # Shards of 15 rows cannot be filled with pairs alone.
     assert split([f"pair{k // 2}" for k in range(60)], 4) == 2
+
+
+def test_damaged_utf8_is_measured(spark):
+    """Made up: a text with bytes that no character has."""
+    docs = spark.sql("SELECT CAST(unhex('C3A92061FF6220C3') AS STRING) AS text UNION ALL SELECT 'é ñandú'")
+    found = sorted((r.quality.n_words, r.quality.word_chars) for r in with_quality(docs).select("quality").collect())
+    assert found == [(2, 6), (3, 5)]
