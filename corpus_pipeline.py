@@ -15,15 +15,18 @@ from tasador.llm.benchmark_leaks import benchmark_leaks
 from tasador.llm.compression_bands import with_quality
 from tasador.llm.near_duplicates import near_duplicates
 from tasador.llm.row_numbers import PARTS, numbered
+from tasador.llm.shared_sentences import sentence_links
 from tasador.llm.source_mixing import mixed
 
 #: The column that carries the mixing order to the shards.
 POSITION = "mix_position"
+SHARDS = 8
 
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose word statistics and compression are those of prose."""
-    return with_quality(docs, "_quality").where("_quality.kept").select(*docs.columns)
+    unused = f"{max(docs.columns, key=len)}_quality"
+    return with_quality(docs, unused).where(F.col(unused)["kept"]).drop(unused)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,35 +35,39 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document without an id stays only if no similar one has an id.  Different texts
     may share an id; rows with equal id and text are one document.
     """
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    report = near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
-    groups = report.select(F.col("doc_id").alias("_key"), "component_id").distinct()
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
-    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(first.alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
+    keyed = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("doc"))
+    report = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "doc.text"))
+    groups = report.select(F.col("doc_id").alias("key"), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"]
+    kept = keyed.select("key", "doc.doc_id").join(groups, "key").groupBy("component_id").agg(first.alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("text_hash").distinct()
-    return docs.join(leaks.withColumnRenamed("text_hash", "_leak"), F.xxhash64("text") == F.col("_leak"), "left_anti")
+    return docs.join(leaks, F.xxhash64(docs["text"]) == leaks["text_hash"], "left_anti")
 
 
 def in_mixed_order(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents with their position in the order in which sources keep to their weights."""
-    return mixed(docs, name=POSITION).orderBy(POSITION)
+    """The same documents with their position in the order in which sources keep to their weights.
+
+    They are not sorted by it, since the shards deal them out anew.
+    """
+    return mixed(docs, name=POSITION)
 
 
 def in_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard and slot: equal numbers in each, equal texts together.
+    """The documents with their shard and slot: equal numbers in each, those that share sentences together.
 
     The slots of a shard follow the mixing order, so that each shard read by slot keeps to
-    the sources' weights.  Only ids, positions and text digests take part in the search for shards.
+    the sources' weights.  Only ids, positions and sentence hashes take part in the search for shards.
     """
     if POSITION not in docs.columns:
         docs = checkpointed(in_mixed_order(spark, docs, sf_dir))
-    items = docs.select("doc_id", F.md5(F.coalesce("text", F.lit(""))).alias("link"), POSITION)
-    placed = checkpointed(balanced_shards(items).select(POSITION, "shard"))
+    links = sentence_links(docs, POSITION, docs.count() // SHARDS)
+    items = docs.select("doc_id", POSITION).join(links, POSITION, "left")
+    placed = checkpointed(balanced_shards(items, SHARDS).select(POSITION, "shard"))
     end = (placed.agg(F.max(POSITION)).first()[0] or 0) + 1
     slots = numbered(placed, "shard", [POSITION], f"{POSITION} * {PARTS} div {end}", "slot")
     return docs.drop("shard", "slot").join(slots, POSITION).drop(POSITION)

@@ -126,7 +126,7 @@ def evened(placed: DataFrame, shards: int) -> DataFrame:
     listed = lambda values: "array(" + ", ".join(f"{v}L" for v in values) + ")"
     half = PARTS // 2
     rows = numbered(placed, "shard", ["linked", "link", "doc_id"],
-                    f"if(linked, pmod(xxhash64(link), {half}), {half} + pmod(xxhash64(doc_id, link), {half}))", "slot")
+                    f"if(linked, pmod(xxhash64(link, doc_id), {half}), {half} + pmod(xxhash64(doc_id, link), {half}))", "slot")
     return (rows.withColumn("spare", F.expr(f"slot - {listed(due)}[shard]"))
             .withColumn("hole", F.expr(f"if(spare >= 0, spare + {listed(over)}[shard], NULL)"))
             .withColumn("into", F.expr(f"size(filter({listed(under[1:])}, full -> full <= hole))"))
@@ -145,10 +145,12 @@ def balanced_shards(items: DataFrame, shards: int = 8, rounds: int = 12) -> Data
     they leave apart is then placed group by group.  Repeated rows are linked like others and each get a slot;
     other columns stay, and earlier columns of the result's names are replaced.
     """
-    kept = [c for c in items.columns if c not in ("shard", "slot", "linked")]
+    others = [c for c in items.columns if c not in ("doc_id", "link", "shard", "slot")]
     groups = items.groupBy("link").count().where("link IS NOT NULL AND count > 1").select("link", F.lit(True).alias("linked"))
     nodes = checkpointed(
-        items.select(*kept).join(groups, "link", "left").select(*kept, F.coalesce("linked", F.lit(False)).alias("linked"))
+        # In a struct, other columns cannot clash with those of the search.
+        items.select("doc_id", "link", F.struct(*others).alias("others")).join(groups, "link", "left")
+        .select("doc_id", "link", "others", F.coalesce("linked", F.lit(False)).alias("linked"))
         .withColumn("shard", F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")))
     linked, single = nodes.where("linked"), nodes.where("NOT linked")
     due = fair_shares(nodes.count(), shards)
@@ -157,4 +159,5 @@ def balanced_shards(items: DataFrame, shards: int = 8, rounds: int = 12) -> Data
         if not moves:
             break
     linked = checkpointed(reunited(linked, due))
-    return evened(linked.unionByName(single), shards).select(*kept, "shard", "slot")
+    placed = evened(linked.unionByName(single), shards)
+    return placed.select("doc_id", "link", *[F.col("others")[c].alias(c) for c in others], "shard", "slot")

@@ -8,7 +8,7 @@ each hit, words are then compared place by place, and a share may differ.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +24,15 @@ class SeedSearch:
     ``window`` words of the item (or all, if it has fewer) are compared, and
     ``percent`` of them must be equal.  ``block_bytes`` bounds the benchmark texts
     whose seeds are sent to all tasks at once; a larger benchmark takes more passes.
+    Items too short for the masks must be found word by word; under ``least_words``
+    they are everyday phrases that prove no leak.
     """
 
     masks: tuple[str, ...] = ("11011011011", "1110010111", "10110100111001")
     window: int = 20
     percent: int = 80
     block_bytes: int = 4_000_000
+    least_words: int = 5
 
 
 def hashed_words(text: str = "text") -> Column:
@@ -84,16 +87,22 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, how: SeedSearch = See
     Columns: doc_id, text_hash (xxhash64 of the text), item_id, word_at (where the
     best match begins, counted in words) and similarity (share of equal words).
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text.  Null and empty
-    texts contain nothing.  Items with fewer words than the shortest mask are too
-    short to show a leak.  Each repeated row has its own result rows.
+    texts contain nothing.  Items with fewer words than the shortest mask count where
+    all their words follow each other unchanged, those under ``least_words`` words never.
+    Each repeated row has its own result rows.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // how.block_bytes) or 1
     items = checkpointed(benchmark.where("text IS NOT NULL").select("item_id", F.array_remove(hashed_words(), F.xxhash64(F.lit(""))).alias("words"))
                          .distinct().withColumn("item_no", F.xxhash64("item_id", "words")))
     documents = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    words, shortest = F.size("words"), min(map(len, how.masks))
+    sizes = items.where((words >= how.least_words) & (words < shortest)).select(words.alias("size")).distinct().collect()
+    searches = [(items.where(words >= shortest), how),
+                *((items.where(words == r["size"]), replace(how, masks=("1" * r["size"],), percent=100)) for r in sizes)]
     found = reduce(DataFrame.unionByName, [
-        leaks_of(documents, items.where(F.pmod("item_no", F.lit(blocks)) == block), how) for block in range(blocks)])
+        leaks_of(documents, some.where(F.pmod("item_no", F.lit(blocks)) == block), search)
+        for some, search in searches for block in range(blocks)])
     best = found.groupBy("text_hash", "item_id").agg(
         F.max_by("word_at", F.struct("similarity", -F.col("word_at"))).cast("long").alias("word_at"),
         F.max("similarity").alias("similarity"))

@@ -83,13 +83,14 @@ def mixed(docs: DataFrame, recipe: DataFrame | None = None, block_rows: int = 16
     if recipe.count() > MOST_SOURCES:
         raise ValueError(f"a recipe names at most {MOST_SOURCES} sources; group small ones first")
     slots = F.broadcast(checkpointed(frame_slots(recipe)))
-    rows = numbered(docs.withColumn("_key", source_key()), "_key", [F.xxhash64("doc_id"), "doc_id"],
-                    f"pmod(xxhash64(doc_id, 1), {PARTS})", "_number")
-    placed = rows.join(slots.withColumnsRenamed({c: f"_{c}" for c in slots.columns}),
-                       F.col("_key") == F.col("_source_key"), "left")
-    slot = F.expr(f"(_number div {block_rows} div _parts) * _places + "
-                  f"_slots[cast(_number div {block_rows} % _parts AS int)]")
-    position = F.when(F.col("_parts").isNull(),
-                      F.raise_error(F.concat(F.lit("no weight for source "), F.col("_key")))
-                      ).otherwise(slot * block_rows + F.col("_number") % block_rows)
-    return placed.select(*docs.columns, position.cast("long").alias(name))
+    # In a struct, the documents' columns cannot clash with those of the search.
+    keyed = docs.select("doc_id", source_key().alias("source_key"), F.struct("*").alias("doc"))
+    rows = numbered(keyed, "source_key", [F.xxhash64("doc_id"), "doc_id"],
+                    f"pmod(xxhash64(doc_id, 1), {PARTS})", "number")
+    placed = rows.join(slots, "source_key", "left")
+    slot = F.expr(f"(number div {block_rows} div parts) * places + "
+                  f"slots[cast(number div {block_rows} % parts AS int)]")
+    position = F.when(F.col("parts").isNull(),
+                      F.raise_error(F.concat(F.lit("no weight for source "), F.col("source_key")))
+                      ).otherwise(slot * block_rows + F.col("number") % block_rows)
+    return placed.select("doc.*", position.cast("long").alias(name))

@@ -15,7 +15,7 @@ too.  Headings are short and go with the text below them.
 from __future__ import annotations
 
 import math
-import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from itertools import compress
@@ -74,6 +74,8 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.body = self.open = Node("body", None, 0)
         self.nodes, self.pieces, self.block = [self.body], [], 0
+        #: How deep the open elements of each tag lie, the nearest last.
+        self.depth, self.depths = 0, defaultdict(list)
         self.links = 0
         self.feed(html)
         self.close()
@@ -107,18 +109,21 @@ class PageTree(HTMLParser):
 
     def leave(self) -> None:
         node, self.open = self.open, self.open.parent
+        self.depths[node.tag].pop()
+        self.depth -= 1
         node.last = len(self.pieces)
         self.links -= node.tag == "a"
 
     def leave_to(self, tags: set[str], stop: set[str]) -> None:
         """Leave the nearest open one of ``tags`` and all within it, if none of ``stop`` is in between."""
-        node = self.open
-        while node is not self.body and node.tag not in tags and node.tag not in stop:
-            node = node.parent
-        if node is not self.body and node.tag in tags:
-            while self.open is not node:
+        nearest = self.nearest(tags)
+        if nearest > self.nearest(stop):
+            while self.depth >= nearest:
                 self.leave()
-            self.leave()
+
+    def nearest(self, tags: set[str]) -> int:
+        """The depth of the nearest open element of these ``tags``; 0 without any."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=0)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -137,6 +142,8 @@ class PageTree(HTMLParser):
         named = tag not in CORE and tag not in HEADINGS and not names.isdisjoint(OUTSIDE_NAMES)
         self.open = Node(tag, self.open, len(self.pieces), named or tag in OUTSIDE or tag in NO_TEXT)
         self.nodes.append(self.open)
+        self.depth += 1
+        self.depths[tag].append(self.depth)
         self.links += tag == "a"
         self.open.tags += 1
         self.open.link_tags += self.links > 0

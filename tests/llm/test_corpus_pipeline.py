@@ -30,7 +30,7 @@ def test_stages_keep_clean_documents_and_their_columns(spark):
 
 def test_each_shard_read_by_slot_keeps_to_the_source_weights(spark, make_docs):
     docs = make_docs([(k, f"text {k}", "rare" if k % 10 == 0 else "common") for k in range(4000)])
-    stored = corpus_pipeline.in_mixed_order(spark, docs, "").localCheckpoint()
+    stored = corpus_pipeline.in_mixed_order(spark, docs, "").checkpoint()
     place = {r.doc_id: r.mix_position for r in stored.collect()}
     rows = corpus_pipeline.in_shards(spark, stored, "").orderBy("shard", "slot").collect()
     for shard in range(8):

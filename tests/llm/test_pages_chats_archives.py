@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from made_up_texts import prose
 from pyspark.sql import functions as F
@@ -119,3 +120,11 @@ def test_the_audit_finds_exactly_the_damaged_records(spark):
         assert found == {("x", 700, "changed"), ("y", 29_900, "missing"), ("y", 50_000, "extra"), ("z", 100, "changed")}
     assert fixity_audit(master, master).count() == 0
     assert fixity_audit(master.limit(0), copy.limit(0)).count() == 0
+
+
+def test_pages_with_thousands_of_open_tags_take_linear_time():
+    text = "A long line of plain words that makes up the article, as it stands here."
+    page = f"<div><p>{text}</p>" + "<b>" * 50_000 + "</i><div>x</div>" * 50_000
+    began = time.monotonic()
+    assert text in main_text(page)
+    assert time.monotonic() - began < 20

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tasador.llm.balanced_shards import balanced_shards
 from tasador.llm.benchmark_leaks import benchmark_leaks
 from tasador.llm.compression_bands import repeated_window_words, with_quality
+from tasador.llm.shared_sentences import sentence_links
 from tasador.llm.source_mixing import mixed
 
 
@@ -111,3 +112,34 @@ def test_damaged_utf8_is_measured(spark):
     docs = spark.sql("SELECT CAST(unhex('C3A92061FF6220C3') AS STRING) AS text UNION ALL SELECT 'é ñandú'")
     found = sorted((r.quality.n_words, r.quality.word_chars) for r in with_quality(docs).select("quality").collect())
     assert found == [(2, 6), (3, 5)]
+
+
+def test_short_items_are_found_whole_but_everyday_phrases_are_not(spark, make_docs):
+    short, phrase = prose(900, 7), prose(901, 3)
+    near = " ".join(["other", *short.split()[1:]])
+    docs = make_docs([(1, f"{prose(1, 30)} {short} {prose(2, 30)}", "a"), (2, f"{prose(3, 30)} {near}", "a"),
+                      (3, f"{phrase} {prose(4, 30)}", "a"), (4, short, "a"), (5, None, "a")])
+    items = spark.createDataFrame([(1, short), (2, phrase), (3, "")], "item_id long, text string")
+    found = benchmark_leaks(docs, items).collect()
+    assert {(r.doc_id, r.item_id, r.word_at) for r in found} == {(1, 1, 30), (4, 1, 0)}
+
+
+def test_columns_named_like_those_of_the_search_stay(spark):
+    names = "members into near best linked others room part _part _key key doc number parts slots".split()
+    rows = spark.range(60).selectExpr("id AS doc_id", "id % 20 AS link", "concat('s', id % 3) AS source",
+                                      *[f"concat('{n}', id) AS {n}" for n in names])
+    for found in (balanced_shards(rows), mixed(rows)):
+        kept = found.collect()
+        assert len(kept) == 60 and all(r[n] == f"{n}{r.doc_id}" for r in kept for n in names)
+    assert balanced_shards(rows.select("doc_id", "link")).columns == ["doc_id", "link", "shard", "slot"]
+
+
+def test_documents_are_linked_by_the_sentence_shared_with_most(make_docs):
+    a, b, line = (prose(k, 12) for k in (801, 802, 803))
+    texts = [f"{a}. {b}! {line}", f"{b}?\n{line}", f"{line}. {a}. {b}", f"{a}. {line}", line, prose(804, 12), "", None]
+    docs = make_docs([(k, text, "a") for k, text in enumerate(texts)])
+    found = {r.doc_id: r.link for r in sentence_links(docs, "doc_id", 4).collect()}
+    # The line stands in five texts, more than may be linked.
+    assert set(found) == {0, 1, 2, 3}
+    assert found[0] == found[2] and found[0] in (found[1], found[3])
+    assert len({r.link for r in sentence_links(docs, "doc_id", 5).collect()}) == 1
