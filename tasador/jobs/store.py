@@ -9,7 +9,7 @@ from tasador.config import new_run_folder, standing_folder
 from tasador.operators.selection import Selection
 from tasador.operators.sketches import exact_kth_smallest
 from tasador.plans.defaults import opening_selection
-from tasador.plans.store import CubeStore, IncrementalCube
+from tasador.plans.store import FRESH_SECONDS, CubeStore, IncrementalCube
 from tasador.sources.tables import load_tables
 
 # Bumped when the stored layout changes, so old stores are not reused.
@@ -53,12 +53,25 @@ def lower_median_tracked_at(t) -> object:
     return exact_kth_smallest(t.ads, "tracked_at", (n + 1) // 2)
 
 
-def cube_upsert_late_rows(spark: SparkSession, location: str, cutoff=None) -> DataFrame:
-    """Build the incremental cube up to ``cutoff`` then merge every later row."""
+def upserted_cube(spark: SparkSession, location: str, cutoff=None) -> IncrementalCube:
+    """A new incremental cube built up to ``cutoff``, with every later row merged in."""
     t = load_tables(spark, location)
     if cutoff is None:
         cutoff = lower_median_tracked_at(t)
     cube = IncrementalCube(spark, new_run_folder(spark, "incremental_cube"))
     cube.build(t, cutoff)
     cube.upsert(t)
+    return cube
+
+
+def cube_upsert_late_rows(spark: SparkSession, location: str, cutoff=None) -> DataFrame:
+    """Build the incremental cube up to ``cutoff`` then merge every later row."""
+    return upserted_cube(spark, location, cutoff).cube()
+
+
+def cube_compaction(spark: SparkSession, location: str, cutoff=None,
+                    retention_seconds: int = FRESH_SECONDS) -> DataFrame:
+    """The merged cube after its builds and commits were folded into one per make."""
+    cube = upserted_cube(spark, location, cutoff)
+    cube.compact(retention_seconds)
     return cube.cube()

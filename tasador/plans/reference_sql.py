@@ -19,6 +19,7 @@ SAME_AS = {
     "materialized_cube": "price_cube",
     "cube_refresh_after_stop": "price_cube",
     "cube_upsert_late_rows": "price_cube",
+    "cube_compaction": "price_cube",
     "streaming_price_cube": "price_cube",
     "daily_price_series_from_store": "daily_price_series",
     "streaming_daily_series_by_model": "daily_price_series_by_model",

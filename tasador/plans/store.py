@@ -213,6 +213,12 @@ class IncrementalCube:
             delta.unpersist()
             surplus.unpersist()
 
+    def compact(self, retention_seconds: int = FRESH_SECONDS, now: datetime | None = None) -> list[str]:
+        """Gather each make's parts in one build, and remove what this run wrote and no reader
+        can still need.  Returns the expired folders of earlier runs, for an operator to remove."""
+        self.store.compact(part_make)
+        return self.store.remove_expired(retention_seconds, now)
+
     def totals(self) -> DataFrame:
         return self.store.read().drop("cell_part")
 

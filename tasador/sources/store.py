@@ -18,19 +18,25 @@ commit per value and read only those folders, so
   which therefore count as unfinished and are rebuilt by the next run.
 
 Commits also carry free-form metadata (a watermark, a streaming batch id) so
-that a state change and the data it describes commit together.  Superseded
-build folders stay on storage until an operator removes them.
+that a state change and the data it describes commit together.
+
+``compact`` gathers values whose rows lie in several builds into one build and all
+current entries into one commit.  Superseded folders stay readable for a retention
+time.  After that, a run removes those that it wrote itself and names the others for
+an operator to remove.  One writer at a time works on a store.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
-from datetime import datetime, timezone
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,6 +82,7 @@ class PartitionedStore:
         self.schema = schema
         self.partition = partition
         self.sort_within = sort_within
+        self.written: set[str] = set()
 
     # -- layout ---------------------------------------------------------------
     @property
@@ -123,14 +130,19 @@ class PartitionedStore:
         name = f"{utc_now():%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex}"
         (self.spark.createDataFrame(rows, schema).coalesce(1)
              .write.json(f"{folder}/{name}"))
+        self.written.add(f"{folder}/{name}")
 
     def commit(self, entries: list[tuple[int, str | None, int]], built_at: datetime,
                meta: dict | None = None) -> None:
         """Atomically publish ``(value, build_id, rows)`` entries and metadata."""
+        self.publish([Entry(int(v), b, built_at, int(n)) for v, b, n in entries], built_at, meta)
+
+    def publish(self, entries: list[Entry], built_at: datetime, meta: dict | None) -> None:
+        """Commit ``entries`` with their own build times; ``built_at`` is for a commit without any."""
         commit_id = uuid.uuid4().hex
         now = utc_now()
         meta_text = json.dumps(meta or {}, default=str)
-        rows = [(commit_id, now, int(v), b, built_at, int(n), meta_text) for v, b, n in entries]
+        rows = [(commit_id, now, e.partition_value, e.build_id, e.built_at, e.rows, meta_text) for e in entries]
         if not rows:
             rows = [(commit_id, now, None, None, built_at, 0, meta_text)]
         self._append_json(self.commit_root, rows, COMMIT_SCHEMA)
@@ -169,21 +181,25 @@ class PartitionedStore:
         if values:
             self._append_json(self.start_root,
                               [(build_id, utc_now(), v) for v in values], START_SCHEMA)
+        counts = self._write_build(df, build_id)
+        stray = set(counts) - set(values)
+        if stray:
+            raise ValueError(f"rows for values outside the build: {sorted(stray)[:10]}")
+        self.commit([(v, build_id, counts.get(v, 0)) for v in values], built_at, meta)
+
+    def _write_build(self, df: DataFrame, build_id: str) -> dict[int, int]:
+        """Write the files of a build; the number of rows of each value in it."""
         path = f"{self.data_root}/build_id={build_id}"
         ordered = (df.hint("rebalance", self.partition)
                      .sortWithinPartitions(self.partition, *self.sort_within))
         ordered.write.partitionBy(self.partition).parquet(path)
-        counts = {}
+        self.written.add(path)
         try:
             written = self.spark.read.parquet(path)
-            counts = {r[self.partition]: r["count"]
-                      for r in written.groupBy(self.partition).count().collect()}
+            return {r[self.partition]: r["count"]
+                    for r in written.groupBy(self.partition).count().collect()}
         except AnalysisException:
-            counts = {}
-        stray = set(counts) - set(values)
-        if stray:
-            raise ValueError(f"rows for values outside the build: {sorted(stray)[:10]}")
-        self.commit([(v, build_id, counts.get(v, 0)) for v in values], built_at, meta)
+            return {}
 
     def read(self, values: list[int] | None = None) -> DataFrame:
         """The committed rows, optionally of some partition values only."""
@@ -197,3 +213,51 @@ class PartitionedStore:
                                    + [T.StructField("build_id", T.StringType())])
         return (self.spark.read.schema(read_schema).option("basePath", self.data_root)
                 .parquet(*paths).select(*self.schema.fieldNames()))
+
+    # -- compaction -----------------------------------------------------------
+    def compact(self, owner: Callable[[int], int] = int) -> None:
+        """Leave one current build per ``owner`` of values, and one commit with all entries.
+
+        Rows, build times and metadata stay.  The new build counts only once its commit
+        is written, so a run that stops before changes nothing.  Values with an
+        unfinished build are left to the run that finishes them.
+        """
+        unfinished = self.unfinished()
+        entries = {v: e for v, e in self.manifest().items() if v not in unfinished}
+        builds = defaultdict(set)
+        for value, entry in entries.items():
+            if entry.rows:
+                builds[owner(value)].add(entry.build_id)
+        moved = [v for v, e in entries.items() if e.rows and len(builds[owner(v)]) > 1]
+        if not moved and len({e.committed_at for e in entries.values()}) < 2:
+            return
+        build_id = uuid.uuid4().hex
+        counts = self._write_build(self.read(moved), build_id) if moved else {}
+        if any(counts.get(v) != entries[v].rows for v in moved):
+            raise ValueError("the new build does not hold the rows of those that it replaces")
+        folded = [replace(e, build_id=build_id if v in counts else e.build_id if e.rows else None)
+                  for v, e in sorted(entries.items())]
+        self.publish(folded, utc_now(), self.state())
+
+    def expired(self, retention_seconds: int, now: datetime | None = None) -> list[str]:
+        """Folders of builds and commits that were superseded at least so long ago."""
+        limit = (now or utc_now()) - timedelta(seconds=retention_seconds)
+        later = Window.partitionBy("partition_value").orderBy("committed_at", "commit_id")
+        records = (self.commits().withColumn("commit", F.element_at(F.split(F.input_file_name(), "/"), -2))
+                   .withColumn("needed", F.coalesce(F.lead("committed_at").over(later) > F.lit(limit), F.lit(True))))
+        unneeded = lambda name: [r[name] for r in records.where(F.col(name).isNotNull()).groupBy(name)
+                                 .agg(F.max("needed").alias("needed")).where("NOT needed").orderBy(name).collect()]
+        # Builds come first: a commit record is what names them, should the removal stop midway.
+        return ([f"{self.data_root}/build_id={b}" for b in unneeded("build_id")]
+                + [f"{self.commit_root}/{c}" for c in unneeded("commit")])
+
+    def remove_expired(self, retention_seconds: int, now: datetime | None = None) -> list[str]:
+        """Remove the expired folders that this object wrote; return the others."""
+        others = []
+        for folder in self.expired(retention_seconds, now):
+            if folder in self.written:
+                path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+            else:
+                others.append(folder)
+        return others

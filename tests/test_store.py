@@ -4,8 +4,10 @@ and the incremental cube that merges late rows."""
 from __future__ import annotations
 
 import uuid
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from pathlib import Path
 
+import pytest
 from conftest import EDGE_DIMENSIONS, edge_ad_rows, write_tables
 
 from tasador.plans.cube import price_cube
@@ -128,3 +130,65 @@ def test_rows_without_tracking_time_are_merged_once_in_any_time_zone(spark, scra
                 map(str, price_cube(load_tables(spark, location)).collect()))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.fixture
+def two_years(spark, scratch):
+    """The ads, and one more of a later year that only the first build holds."""
+    rows = edge_ad_rows()
+    later = (100, 1, 10, 2020, 1, 1, 1, 1, [(date(2025, 3, 1), 12345)], datetime(2023, 1, 1))
+    return load_tables(spark, write_tables(spark, scratch / f"years-{uuid.uuid4().hex}", [*rows, later], EDGE_DIMENSIONS))
+
+
+@pytest.fixture
+def merged_cube(spark, scratch, two_years):
+    """A cube in which a merge has rewritten some parts of a make."""
+    cube = IncrementalCube(spark, new_root(scratch))
+    cube.build(two_years, datetime(2024, 2, 1, 18, 0, 0))
+    cube.upsert(two_years)
+    return cube
+
+
+def folders(store):
+    return {p.name for root in (store.data_root, store.commit_root) for p in Path(root).iterdir()}
+
+
+def test_compaction_leaves_one_build_and_commit_and_the_same_cube(spark, two_years, merged_cube):
+    cube = merged_cube
+    before, cells, state = cube.store.manifest(), rows(cube.cube()), cube.state()
+    assert len({e.build_id for v, e in before.items() if v // 10_000 == 1 and e.rows}) > 1
+    written = folders(cube.store)
+    assert cube.compact() == [] and folders(cube.store) > written
+    after = cube.store.manifest()
+    for make in {v // 10_000 for v in after}:
+        mine = [e for v, e in after.items() if v // 10_000 == make and e.rows]
+        assert len({e.build_id for e in mine}) <= 1
+    assert len({e.committed_at for e in after.values()}) == 1
+    assert {v: (e.built_at, e.rows) for v, e in after.items()} == {v: (e.built_at, e.rows) for v, e in before.items()}
+    assert rows(cube.cube()) == cells == rows(price_cube(two_years)) and cube.state() == state
+    # Another run may not remove what this one wrote; it names the folders.
+    other = IncrementalCube(spark, cube.store.root)
+    named = other.compact(retention_seconds=0)
+    assert named and {Path(p).name for p in named} < folders(cube.store)
+    assert cube.compact(retention_seconds=0) == []
+    assert folders(cube.store).isdisjoint(Path(p).name for p in named)
+    assert cube.store.manifest() == after and rows(cube.cube()) == cells
+    assert cube.upsert(two_years) == [] and cube.store.expired(0) == []
+
+
+def test_a_stopped_compaction_changes_nothing_and_is_finished(two_years, merged_cube, monkeypatch):
+    cube = merged_cube
+    before = cube.store.manifest()
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    for step in ("_write_build", "publish"):
+        with monkeypatch.context() as patched:
+            patched.setattr(cube.store, step, stop)
+            with pytest.raises(RuntimeError):
+                cube.compact(0)
+        assert cube.store.manifest() == before and rows(cube.cube()) == rows(price_cube(two_years))
+    cube.compact(0)
+    assert len({e.committed_at for e in cube.store.manifest().values()}) == 1
+    assert rows(cube.cube()) == rows(price_cube(two_years))
