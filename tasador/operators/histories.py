@@ -15,6 +15,11 @@ def bound(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def month_of(day: Column) -> Column:
+    """The first day of a day's month."""
+    return F.trunc(day, "month")
+
+
 def pooled(history: str = "price_history") -> Column:
     """An aggregate of the elements of a group's histories.
 

@@ -6,16 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tasador.operators.histories import priced
+from tasador.operators.histories import month_of, priced
 from tasador.sources.tables import Tables
 
 PAIR = ["make_id", "model"]
 
 
-def month_of(day: Column) -> Column:
-    return F.trunc(day, "month")
-
-
 def listed_ads(t: Tables) -> DataFrame:
     """Per ad and each make and model on its rows: first and last day, and the months it was seen in.
 
