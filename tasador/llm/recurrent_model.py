@@ -205,7 +205,7 @@ class Learner:
         window = self.layout.window
         lanes = max(1, min(self.layout.lanes, len(units) // window))
         height = -(-len(units) // lanes)
-        grid = np.full((2, lanes * height), END, np.int64)
+        grid = np.full((2, lanes * height), END, np.int32)
         grid[0, 1:len(units)], grid[1, :len(units)] = units[:-1], units
         inputs, targets = (row.reshape(lanes, height).T for row in grid)
         real = (np.arange(lanes * height) < len(units)).reshape(lanes, height).T
@@ -248,13 +248,14 @@ def log_chances(w: Weights, layout: Layout, units: np.ndarray, lengths: np.ndarr
     if not len(units):
         return np.zeros(len(lengths))
     begins = np.cumsum(lengths) - lengths
-    before = np.concatenate([[END], units[:-1]])
-    before[begins[lengths > 0]] = END
     lane, first = places(lengths, layout.lanes)
-    at = np.repeat(first - begins, lengths) + np.arange(len(units)), np.repeat(lane, lengths)
     shape = int((first + lengths).max()), int(lane.max()) + 1
+    # Where each word stands in the grid of steps and lanes, row after row.
+    at = np.arange(0, len(units) * shape[1], shape[1])
+    at += np.repeat((first - begins) * shape[1] + lane, lengths)
     inputs, targets = np.full(shape, END, np.int32), np.full(shape, -1, np.int32)
-    inputs[at], targets[at] = before, units
+    inputs.ravel()[at[1:]], targets.ravel()[at] = units[:-1], units
+    inputs.ravel()[at[begins[lengths > 0]]] = END
     logs, class_of, drive = np.zeros(shape, np.float32), layout.class_of(), drives(w)
     state = np.zeros((shape[1], layout.hidden), np.float32)
     # Fewer lanes take longer windows, which cost the same.
@@ -264,4 +265,4 @@ def log_chances(w: Weights, layout: Layout, units: np.ndarray, lengths: np.ndarr
         states, _ = run(w, drive, inputs[now], state)
         logs[now][mask] = predict(w, layout, class_of, states[mask], targets[now][mask])[0]
         state = states[-1]
-    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs[at], len(lengths))
+    return np.bincount(np.repeat(np.arange(len(lengths)), lengths), logs.ravel()[at], len(lengths))

@@ -146,7 +146,7 @@ class Vocabulary:
         """
         rest = [self.units + self.group_of[w[-1]] for w in self.listed[self.units:]]
         groups = self.units + np.arange(len(self.group_size))[::-1]
-        return np.concatenate([np.arange(self.units), np.array(rest, np.int64), groups]).astype(np.int64)
+        return np.concatenate([np.arange(self.units), np.array(rest, np.int64), groups]).astype(np.int32)
 
     def layout(self, how: Training) -> tuple[Layout, np.ndarray]:
         counts = np.concatenate([self.counts[:self.units], self.group_size])
