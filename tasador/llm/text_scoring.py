@@ -71,7 +71,7 @@ class Tokens:
         is_word = np.ones(len(codes), bool)
         is_word[np.cumsum(lengths) - 1] = False
         codes[is_word] = found.indices.to_numpy(zero_copy_only=False).astype(np.int64) + 1
-        return cls([END, *found.dictionary.view(pa.large_binary()).to_pylist()], codes, lengths)
+        return cls([END, *found.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False)], codes, lengths)
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sums over each text of ``values``, which has one entry per token."""
