@@ -8,17 +8,18 @@ empty histories give none; repeated rows and days count each time.
 Plan (``price_cube``)::
 
     ads --join transmission/fuel: id -> label key
-        --inline price_history (one row per point)
-        --partial sum/count on 9 numeric keys   (map side)
-        --shuffle on those keys, final sum/count
+        --split price_history by calendar year
+        --shuffle the pieces, still as arrays, on ids and calendar year
+        --inline (one row per point), sum/count on the numeric keys
         --joins attach the six labels to the aggregated cells
         --price = round(sum / count), halves away from zero
 
 The hot aggregate hashes longs and dates only; labels are joined onto cells,
 which are far fewer than points.  Transmission and fuel group by label, so
 their ids are first mapped to one key per label (the least id carrying it).
-Hashing on every key spreads a hot make or model across partitions and the
-partial aggregate folds repeats before the shuffle, so no salting is needed.
+Few points share a cell, so summing before the shuffle would hardly shrink it.
+Histories travel packed instead: a point takes a few bytes, as its ad's ids are
+sent once a year of prices, and no cell has points in two partitions.
 Attaching labels after aggregating gives the same cells as joining first: a
 lookup row stored twice repeats every point of a cell, leaving its mean as is.
 """
@@ -99,6 +100,16 @@ CELL_ID_KEYS = ["make_id", "model_id", "day", "year", "km_class_id", "hp_class_i
                 "transmission_type_key", "fuel_type_key"]
 
 
+def packed_years(ads: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per ad and calendar year of its points: ``keep``, ``year_of_day`` (NULL
+    for points without a day), and the year's ``days`` and ``prices`` as arrays."""
+    years = F.array_distinct(F.transform("price_history", lambda x: F.year(x["d"])))
+    pieces = ads.select(*keep, "price_history", F.explode(years).alias("year_of_day"))
+    points = F.filter("price_history", lambda x: F.year(x["d"]).eqNullSafe(F.col("year_of_day")))
+    return (pieces.select(*keep, "year_of_day", points.alias("points"))
+                  .select(*keep, "year_of_day", F.col("points.d").alias("days"), F.col("points.p").alias("prices")))
+
+
 def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
     """Sum and count of non-NULL prices per cell, keyed by ids and label keys.
 
@@ -110,10 +121,16 @@ def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
                    "transmission_type_id", "inner")
              .join(label_keys(t, "fuel_type", "fuel_type_id", "fuel_type"), "fuel_type_id", "inner")
              .withColumnRenamed("year_manufactured", "year"))
-    points = price_points(keyed, keep=["make_id", "model_id", "year", "km_class_id",
-                                       "hp_class_id", "transmission_type_key", "fuel_type_key"])
-    return points.groupBy(*CELL_ID_KEYS).agg(
-        F.sum("price").alias("price_sum"), F.count("price").alias("price_points"))
+    places = [*[k for k in CELL_ID_KEYS if k != "day"], "year_of_day"]
+    # The number is given, since Spark would otherwise merge partitions by their packed size,
+    # and opened histories take many times as much memory.
+    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    packed = packed_years(keyed, places[:-1]).repartition(partitions, *places)
+    points = packed.select(*places, F.inline(F.arrays_zip("days", "prices")).alias("day", "price"))
+    # A day lies in one calendar year, so the year changes no group; with it, Spark sees
+    # that every cell is already in one partition.
+    return points.groupBy(*CELL_ID_KEYS, "year_of_day").agg(
+        F.sum("price").alias("price_sum"), F.count("price").alias("price_points")).drop("year_of_day")
 
 
 def attach_labels(totals: DataFrame, t: Tables) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from conftest import day
 
 from tasador.plans.cube import (enriched_price_points, model_cells, model_price_cells,
                                 price_cube)
-from tasador.sources.schemas import CUBE_COLUMNS, CUBE_KEYS, CUBE_SCHEMA
+from tasador.sources.schemas import AD_SCHEMA, CUBE_COLUMNS, CUBE_KEYS, CUBE_SCHEMA
 
 EXPECTED_CUBE = {
     (1, "Aster", 10, "City", day(1), 2018, 3, "100k+", 2, "100-149", "Automático", "Diésel", 20002),
@@ -75,6 +78,12 @@ def test_repeated_lookup_rows_change_nothing(spark, scratch, edge):
 
 
 def test_repartitioned_input_changes_nothing(edge):
-    from dataclasses import replace
     spread = replace(edge, ads=edge.ads.repartition(7))
     assert rows(price_cube(spread)) == EXPECTED_CUBE
+
+
+def test_points_of_several_years_and_missing_points_are_kept(spark, edge):
+    history = [(date(2023, 12, 31), 100), None, (date(2024, 1, 1), 200), (None, 300), (date(2023, 12, 31), 101)]
+    ads = spark.createDataFrame([(1, 1, 10, 2020, 1, 1, 1, 1, history, None)], AD_SCHEMA)
+    cube = price_cube(replace(edge, ads=ads)).select("day", "price")
+    assert rows(cube) == {(date(2023, 12, 31), 101), (date(2024, 1, 1), 200), (None, 300)}

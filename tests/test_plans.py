@@ -48,6 +48,14 @@ def test_the_cube_aggregates_around_a_single_ad_shuffle(spark, small_location):
     assert sum("partial_sum(price" in x for x in lines) == 1
 
 
+def test_histories_are_opened_only_after_the_shuffle(spark, small_location):
+    # Lines further down run earlier.
+    lines = plan(price_cube(load_tables(spark, small_location))).splitlines()
+    opened = next(i for i, x in enumerate(lines) if "Generate inline" in x)
+    shuffled = next(i for i, x in enumerate(lines) if "Exchange hashpartitioning" in x and "fuel_type_key" in x)
+    assert opened < shuffled
+
+
 def test_a_selection_narrows_the_ads_before_the_explode(edge):
     attributes = ["model", "km_range", "year", "hp_range", "transmission_type", "fuel_type"]
     cube = price_cube(edge)
