@@ -110,12 +110,8 @@ def packed_years(ads: DataFrame, keep: list[str]) -> DataFrame:
                   .select(*keep, "year_of_day", F.col("points.d").alias("days"), F.col("points.p").alias("prices")))
 
 
-def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
-    """Sum and count of non-NULL prices per cell, keyed by ids and label keys.
-
-    ``price_sum`` and ``price_points`` are exact, so cells can be merged later
-    (new rows, other batches) and re-averaged without rounding twice.
-    """
+def yearly_cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
+    """``cell_totals`` with the calendar year of the day, by which they are partitioned."""
     keyed = (ads
              .join(label_keys(t, "transmission_type", "transmission_type_id", "transmission_type"),
                    "transmission_type_id", "inner")
@@ -130,7 +126,16 @@ def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
     # A day lies in one calendar year, so the year changes no group; with it, Spark sees
     # that every cell is already in one partition.
     return points.groupBy(*CELL_ID_KEYS, "year_of_day").agg(
-        F.sum("price").alias("price_sum"), F.count("price").alias("price_points")).drop("year_of_day")
+        F.sum("price").alias("price_sum"), F.count("price").alias("price_points"))
+
+
+def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
+    """Sum and count of non-NULL prices per cell, keyed by ids and label keys.
+
+    ``price_sum`` and ``price_points`` are exact, so cells can be merged later
+    (new rows, other batches) and re-averaged without rounding twice.
+    """
+    return yearly_cell_totals(ads, t).drop("year_of_day")
 
 
 def attach_labels(totals: DataFrame, t: Tables) -> DataFrame:

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.operators.series import daily_mean, ordered_by_day
-from tasador.plans.cube import cube_from_totals, labelled_cell_totals, price_cube
+from tasador.plans.cube import (ATTRIBUTE_COLUMNS, CELL_ID_KEYS, attach_labels, cube_from_totals,
+                                price_cube, yearly_cell_totals)
 from tasador.sources.schemas import CELL_TOTALS_SCHEMA, CUBE_KEYS, CUBE_SCHEMA
 from tasador.sources.store import PartitionedStore, utc_now
 from tasador.sources.tables import Tables
@@ -104,8 +105,14 @@ class CubeStore:
 # tables can use shorter periods.
 PART_SPAN = 10_000
 PART_MONTHS = 12
-CELL_PART_SCHEMA = T.StructType(list(CELL_TOTALS_SCHEMA.fields)
-                                + [T.StructField("cell_part", T.LongType())])
+#
+# A stored row holds all days that one combination of attributes has in a part, so
+# that ids and labels are shuffled and written once a part instead of once a day.
+CELL_COLUMNS = ["day", "price_sum", "price_points"]
+CELL_PART_SCHEMA = T.StructType(
+    [f for f in CELL_TOTALS_SCHEMA.fields if f.name not in CELL_COLUMNS]
+    + [T.StructField("cells", T.ArrayType(T.StructType([CELL_TOTALS_SCHEMA[c] for c in CELL_COLUMNS]))),
+       T.StructField("cell_part", T.LongType())])
 
 
 def cell_part(make_id: Column | str = "make_id", day: Column | str = "day") -> Column:
@@ -121,6 +128,24 @@ def part_make(part: int) -> int:
     return part // PART_SPAN
 
 
+def packed(totals: DataFrame, keys: list[str]) -> DataFrame:
+    """Cell totals as one row per ``keys``, with their days in ``cells``."""
+    return totals.groupBy(*keys).agg(F.collect_list(F.struct(*CELL_COLUMNS)).alias("cells"))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """One row per cell from rows that hold several."""
+    return rows.select(*[c for c in rows.columns if c != "cells"], F.inline("cells"))
+
+
+def packed_cell_totals(t: Tables, ads: DataFrame | None = None) -> DataFrame:
+    """The exact cell totals of some ads (default: all), packed as they are stored."""
+    totals = yearly_cell_totals(t.ads if ads is None else ads, t).withColumn("cell_part", cell_part())
+    # Spark finds the cells of a year in one partition already.
+    keys = [*[k for k in CELL_ID_KEYS if k != "day"], "year_of_day", "cell_part"]
+    return attach_labels(packed(totals, keys), t).select(*CELL_PART_SCHEMA.fieldNames())
+
+
 class IncrementalCube:
     """Exact cell totals kept current by merging newly tracked rows.
 
@@ -131,7 +156,7 @@ class IncrementalCube:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.untimed_root = f"{root.rstrip('/')}/untimed"
-        self.store = PartitionedStore(spark, root, CELL_PART_SCHEMA, "cell_part", STORE_SORT)
+        self.store = PartitionedStore(spark, root, CELL_PART_SCHEMA, "cell_part", ("model",))
 
     def state(self) -> dict:
         return self.store.state()
@@ -144,8 +169,7 @@ class IncrementalCube:
         # Kept as an instant, since sessions may run in different time zones.
         through = self.spark.range(1).select(F.unix_micros(F.lit(cutoff).cast("timestamp"))).first()[0]
         ads = t.ads.where(F.col("tracked_at") <= F.lit(cutoff))
-        totals = (labelled_cell_totals(t, ads).withColumn("cell_part", cell_part())
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        totals = packed_cell_totals(t, ads).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.store.write(totals, self._parts(totals),
                              meta={"merged_through_micros": through, "untimed": []})
@@ -153,29 +177,34 @@ class IncrementalCube:
             totals.unpersist()
 
     def merge(self, delta: DataFrame, meta: dict) -> list[int]:
-        """Add ``delta`` cell totals into the stored cells of the parts it touches.
+        """Add ``delta``, packed cell totals, into the stored cells of the parts it touches.
 
         Old and new totals of one cell are summed (a union and one grouped
         aggregate; NULL keys group like any value), and the touched parts are
         published with ``meta`` in one commit.  Returns the touched makes.
         """
-        delta = delta.select(*CELL_TOTALS_SCHEMA.fieldNames()).withColumn("cell_part", cell_part())
         parts = self._parts(delta)
         if not parts:
             return []
-        old = self.store.read(parts)
-        merged = (old.unionByName(delta)
-                     .groupBy(*CUBE_KEYS, "cell_part")
-                     .agg(F.sum("price_sum").alias("price_sum"),
-                          F.sum("price_points").alias("price_points")))
+        stored = self.store.manifest()
+        merged = delta
+        if any(p in stored and stored[p].rows for p in parts):
+            places = [*ATTRIBUTE_COLUMNS, "cell_part"]
+            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            both = unpacked(self.store.read(parts).unionByName(delta).repartition(partitions, *places))
+            merged = packed(both.groupBy(*places, "day").agg(F.sum("price_sum").alias("price_sum"),
+                                                             F.sum("price_points").alias("price_points")), places)
         self.store.write(merged, parts, meta=meta)
         return sorted({part_make(p) for p in parts})
 
+    def make_parts(self, makes: list[int]) -> DataFrame:
+        """The stored rows of some makes, one per attribute combination and part."""
+        wanted = set(makes)
+        return self.store.read([p for p in self.store.manifest() if part_make(p) in wanted])
+
     def make_totals(self, makes: list[int]) -> DataFrame:
         """Stored cell totals of some makes: every part in their ranges."""
-        wanted = set(makes)
-        parts = [p for p in self.store.manifest() if part_make(p) in wanted]
-        return self.store.read(parts).drop("cell_part")
+        return unpacked(self.make_parts(makes)).drop("cell_part")
 
     def untimed_surplus(self, ads: DataFrame, merged: list[str]) -> DataFrame:
         """Rows without a tracking time that no earlier merge has taken.
@@ -206,7 +235,7 @@ class IncrementalCube:
         meta = {"merged_through_micros": max(through, latest or through), "untimed": [*merged, name]}
         ads = late.unionByName(surplus.select(*t.ads.columns))
         # The delta is used twice (touched makes, then the merge): keep it.
-        delta = labelled_cell_totals(t, ads).persist(StorageLevel.MEMORY_AND_DISK)
+        delta = packed_cell_totals(t, ads).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             return self.merge(delta, meta)
         finally:
@@ -220,7 +249,7 @@ class IncrementalCube:
         return self.store.remove_expired(retention_seconds, now)
 
     def totals(self) -> DataFrame:
-        return self.store.read().drop("cell_part")
+        return unpacked(self.store.read()).drop("cell_part")
 
     def cube(self) -> DataFrame:
         """The stored cells as cube rows: exact mean, rounded half away from zero."""

@@ -4,7 +4,7 @@ while ad rows arrive as a stream.
 The ad table is read with Structured Streaming's file source; the lookups
 are static.  Each micro-batch goes through ``foreachBatch``:
 
-1. its points are summed per cell (``labelled_cell_totals``) and merged into
+1. its points are summed per cell (``packed_cell_totals``) and merged into
    the exact cell totals of ``IncrementalCube`` -- only the (make, period)
    parts the batch touches are rewritten, and a cell's price is always the
    rounded mean of all its points so far, never a mean of earlier rounded
@@ -30,10 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.operators.options import model_options_by_make
-from tasador.plans.cube import cube_from_totals, labelled_cell_totals
+from tasador.plans.cube import cube_from_totals
 from tasador.plans.dashboard import series_by_model
 from tasador.plans.quality import dropped_ads, fault_counts
-from tasador.plans.store import IncrementalCube
+from tasador.plans.store import IncrementalCube, packed_cell_totals
 from tasador.sources.schemas import AD_SCHEMA
 from tasador.sources.store import PartitionedStore
 from tasador.sources.tables import (AD_TABLE, LOOKUPS, Tables, _stored_schema, ad_columns,
@@ -122,29 +122,31 @@ def _done(store: PartitionedStore, batch_id: int) -> bool:
 
 def process_batch(stores: CubeStreamStores, lookups: Tables, outputs: tuple[str, ...],
                   batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch to every maintained table, each at most once."""
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        t = Tables(ads=batch, **{n: lookups.dimension(n) for n in LOOKUPS})
-        meta = {"last_batch": batch_id}
-        touched = None
-        if {"cells", "series", "model_options"} & set(outputs):
-            delta = labelled_cell_totals(t).persist(StorageLevel.MEMORY_AND_DISK)
+    """Apply one micro-batch to every maintained table, each at most once.
+
+    The batch itself isn't kept between the steps: its files can be read again, and
+    opened histories would take many times their room on disk.
+    """
+    t = Tables(ads=batch, **{n: lookups.dimension(n) for n in LOOKUPS})
+    meta = {"last_batch": batch_id}
+    touched = None
+    if {"cells", "series", "model_options"} & set(outputs):
+        delta = packed_cell_totals(t).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             touched = sorted(r["make_id"] for r in delta.select("make_id").distinct().collect())
             if not _done(stores.cells.store, batch_id):
                 stores.cells.merge(delta, meta)
+        finally:
             delta.unpersist()
-        if touched:
+    if touched:
+        if "series" in outputs and not _done(stores.series, batch_id):
             cube = cube_from_totals(stores.cells.make_totals(touched))
-            if "series" in outputs and not _done(stores.series, batch_id):
-                stores.series.write(series_by_model(cube), touched, meta=meta)
-            if "model_options" in outputs and not _done(stores.model_options, batch_id):
-                stores.model_options.write(model_options_by_make(cube), touched, meta=meta)
-        if "dropped" in outputs and batch_id not in stores.quarantine.manifest():
-            rows = dropped_ads(t).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            stores.quarantine.write(rows, [batch_id], meta=meta)
-    finally:
-        batch.unpersist()
+            stores.series.write(series_by_model(cube), touched, meta=meta)
+        if "model_options" in outputs and not _done(stores.model_options, batch_id):
+            stores.model_options.write(model_options_by_make(stores.cells.make_parts(touched)), touched, meta=meta)
+    if "dropped" in outputs and batch_id not in stores.quarantine.manifest():
+        rows = dropped_ads(t).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        stores.quarantine.write(rows, [batch_id], meta=meta)
 
 
 def run_cube_stream(spark: SparkSession, location: str, root: str,

@@ -100,6 +100,12 @@ def test_incremental_cube_merges_late_rows_exactly(spark, scratch, edge):
     assert inc.store.manifest() == before
 
 
+def test_the_days_of_a_combination_are_stored_in_one_row_per_part(merged_cube):
+    stored = merged_cube.store.read()
+    keys = [c for c in stored.columns if c != "cells"]
+    assert stored.count() == stored.select(*keys).distinct().count() < merged_cube.cube().count()
+
+
 def test_rows_without_tracking_time_merge_once(spark, scratch):
     base = edge_ad_rows()
     with_null = [r[:9] + (None,) if r[0] == 2 else r for r in base]
