@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tasador.config import new_run_folder
-from tasador.functions.numeric import truncate_to_int
+from tasador.functions.numeric import truncated_mean
 from tasador.operators.selection import LEVELS, Selection, cascade_filter
 from tasador.operators.series import (chart_rows, daily_mean, ordered_by_day, price_band,
                                       smooth, with_axis_label)
@@ -103,26 +103,21 @@ def write_chart_data(cube: DataFrame, path: str | None = None) -> DataFrame:
 def all_selection_series(cube: DataFrame) -> DataFrame:
     """The series of every reachable selection, at every depth, in one pass.
 
-    One ``GROUPING SETS`` aggregate over the cube: the set for depth ``d`` is
-    (make, first ``d`` levels, day).  Spark's Expand feeds each cell to the six
-    sets and a single partial/final aggregate computes every series, so the
-    cube is read once.  Within a set, an included level holding a real NULL is
-    not a selection, so those groups are dropped; ``grouping_id`` tells which
-    levels a row's set included.
+    A cell counts for one selection per depth, down to its first NULL level, as a NULL
+    is not a selection.  All of them share the cell's make, model and day.  Cells are
+    therefore shuffled once by these, before they are repeated for each depth.
     """
-    sets = [["make_id", *LEVELS[:depth], "day"] for depth in range(1, len(LEVELS) + 1)]
-    grouped = cube.groupingSets(sets, "make_id", *LEVELS, "day").agg(
-        F.avg("price").alias("mean"), F.grouping_id().alias("set_bits"))
-    keep, excluded = F.lit(True), F.lit(0)
-    for i, level in enumerate(LEVELS):
-        # Bits follow the grouping columns, make_id highest and day lowest;
-        # a set bit marks a level left out of the row's set.
-        bit = F.shiftright(F.col("set_bits"), len(LEVELS) - i).bitwiseAND(F.lit(1))
-        keep = keep & ~((bit == 0) & F.col(level).isNull())
-        excluded = excluded + bit
-    depth = (F.lit(len(LEVELS)) - excluded).cast(T.IntegerType())
-    return grouped.where(keep).select("make_id", *LEVELS, depth.alias("depth"), "day",
-                                      truncate_to_int(F.col("mean")).alias("price"))
+    reach = F.lit(len(LEVELS))
+    for depth, level in reversed([*enumerate(LEVELS)]):
+        reach = F.when(F.col(level).isNull(), F.lit(depth)).otherwise(reach)
+    # More partitions than usual, since every cell becomes several rows in memory.
+    partitions = int(cube.sparkSession.conf.get("spark.sql.shuffle.partitions")) * len(LEVELS)
+    cells = (cube.where(F.col(LEVELS[0]).isNotNull()).select("make_id", *LEVELS, "day", "price")
+             .repartition(partitions, "make_id", LEVELS[0], "day"))
+    chosen = cells.select("*", F.explode(F.sequence(F.lit(1), reach)).alias("depth")).select(
+        "make_id", LEVELS[0], *[F.when(F.col("depth") > i, F.col(level)).alias(level)
+                                for i, level in enumerate(LEVELS) if i], "depth", "day", "price")
+    return chosen.groupBy("make_id", *LEVELS, "depth", "day").agg(truncated_mean("price").alias("price"))
 
 
 def make_daily_price(cube: DataFrame) -> DataFrame:

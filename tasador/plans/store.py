@@ -27,7 +27,7 @@ from tasador.operators.selection import Selection, cascade_filter
 from tasador.operators.series import daily_mean, ordered_by_day
 from tasador.plans.cube import (ATTRIBUTE_COLUMNS, CELL_ID_KEYS, attach_labels, cube_from_totals,
                                 price_cube, yearly_cell_totals)
-from tasador.sources.schemas import CELL_TOTALS_SCHEMA, CUBE_KEYS, CUBE_SCHEMA
+from tasador.sources.schemas import CELL_TOTALS_SCHEMA, CUBE_SCHEMA
 from tasador.sources.store import PartitionedStore, utc_now
 from tasador.sources.tables import Tables
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from tasador.jobs.store import daily_price_series_from_store, materialized_cube
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.plans.cube import price_cube, selected_cube
-from tasador.plans.dashboard import daily_price_series
+from tasador.plans.dashboard import all_selection_series, daily_price_series
 from tasador.sources.tables import load_tables
 
 
@@ -56,6 +56,12 @@ def test_histories_are_opened_only_after_the_shuffle(spark, small_location):
     assert opened < shuffled
 
 
+def test_cells_are_shuffled_before_they_are_repeated_for_each_depth(edge):
+    lines = plan(all_selection_series(price_cube(edge))).splitlines()
+    repeated = next(i for i, x in enumerate(lines) if "Generate explode(sequence" in x)
+    assert not any("Exchange" in x for x in lines[:repeated])
+
+
 def test_a_selection_narrows_the_ads_before_the_explode(edge):
     attributes = ["model", "km_range", "year", "hp_range", "transmission_type", "fuel_type"]
     cube = price_cube(edge)
