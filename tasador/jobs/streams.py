@@ -10,7 +10,7 @@ from tasador.streaming.cube_stream import run_cube_stream
 
 
 # Bumped when the stored layout changes, so old state is not reused.
-STREAM_LAYOUT = "v2"
+STREAM_LAYOUT = "v3"
 
 
 def _run(spark: SparkSession, location: str, outputs: tuple[str, ...]):

@@ -26,11 +26,12 @@ lookup row stored twice repeats every point of a cell, leaving its mean as is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tasador.functions.numeric import rounded_mean, rounded_ratio
 from tasador.operators.explode import price_points
+from tasador.operators.histories import bound
 from tasador.operators.lookups import with_all_labels
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.sources.schemas import CUBE_KEYS
@@ -96,8 +97,11 @@ def label_names(t: Tables, name: str, id_col: str, label: str) -> DataFrame:
     return pairs.groupBy(label).agg(F.min(id_col).alias(f"{label}_key"))
 
 
-CELL_ID_KEYS = ["make_id", "model_id", "day", "year", "km_class_id", "hp_class_id",
-                "transmission_type_key", "fuel_type_key"]
+# What a packed row stands for: one combination of attributes in one calendar year.
+PACKED_KEYS = ["make_id", "model_id", "year", "km_class_id", "hp_class_id",
+               "transmission_type_key", "fuel_type_key", "year_of_day"]
+# Its cells, as arrays of the same length.
+PACKED_CELLS = ["days", "price_sums", "price_points"]
 
 
 def packed_years(ads: DataFrame, keep: list[str]) -> DataFrame:
@@ -110,36 +114,80 @@ def packed_years(ads: DataFrame, keep: list[str]) -> DataFrame:
                   .select(*keep, "year_of_day", F.col("points.d").alias("days"), F.col("points.p").alias("prices")))
 
 
-def yearly_cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
-    """``cell_totals`` with the calendar year of the day, by which they are partitioned."""
+def _one_per_day(elements: Column) -> Column:
+    """Packed cells in day order, those of the same day added up."""
+    def added(a: Column, first: Column, end: Column) -> Column:
+        same = F.slice(a, first + 1, end - first)
+        points = F.aggregate(same, F.lit(0).cast("bigint"), lambda n, x: n + x["price_points"])
+        total = F.aggregate(same, F.lit(0).cast("bigint"), lambda n, x: n + F.coalesce(x["price_sums"], F.lit(0)))
+        return F.when(end - first == 1, a[first]).otherwise(F.struct(
+            a[first]["days"].alias("days"), F.when(points > 0, total).alias("price_sums"),
+            points.alias("price_points")))
+
+    def merged(a: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(0), F.size(a) - 1),
+                          lambda i: (i == 0) | ~a[i]["days"].eqNullSafe(F.get(a, i - 1)["days"]))
+        return bound(firsts, lambda f: F.transform(
+            f, lambda first, k: added(a, first, F.coalesce(F.get(f, k + 1), F.size(a)))))
+
+    return bound(F.array_sort(elements), merged)
+
+
+def summed_by_day(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One packed row per ``keys``, with one cell per day."""
+    # All arrays of a group are collected in the same order.
+    together = rows.groupBy(*keys).agg(*[F.flatten(F.collect_list(c)).alias(c) for c in PACKED_CELLS])
+    merged = together.select(*keys, _one_per_day(F.arrays_zip(*PACKED_CELLS)).alias("cells"))
+    return merged.select(*keys, *[F.col("cells")[c].alias(c) for c in PACKED_CELLS])
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    """One row per cell from packed rows: ``day``, ``price_sum`` and ``price_points``."""
+    return rows.select(*[c for c in rows.columns if c not in PACKED_CELLS],
+                       F.inline(F.arrays_zip(*PACKED_CELLS)).alias("day", "price_sum", "price_points"))
+
+
+def _pieces(ads: DataFrame, t: Tables, whole_models: bool) -> DataFrame:
+    """The ads' years of prices, those of a cell in one partition."""
     keyed = (ads
              .join(label_keys(t, "transmission_type", "transmission_type_id", "transmission_type"),
                    "transmission_type_id", "inner")
              .join(label_keys(t, "fuel_type", "fuel_type_id", "fuel_type"), "fuel_type_id", "inner")
              .withColumnRenamed("year_manufactured", "year"))
-    places = [*[k for k in CELL_ID_KEYS if k != "day"], "year_of_day"]
     # The number is given, since Spark would otherwise merge partitions by their packed size,
     # and opened histories take many times as much memory.
     partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    packed = packed_years(keyed, places[:-1]).repartition(partitions, *places)
-    points = packed.select(*places, F.inline(F.arrays_zip("days", "prices")).alias("day", "price"))
+    places = ["make_id", "model_id", "year_of_day"] if whole_models else PACKED_KEYS
+    return packed_years(keyed, PACKED_KEYS[:-1]).repartition(partitions, *places)
+
+
+def cell_totals(ads: DataFrame, t: Tables, whole_models: bool = False) -> DataFrame:
+    """Sum and count of non-NULL prices per cell, keyed by ids and label keys.
+
+    With ``whole_models`` all cells of a model and year come from one task, so that
+    means over them shrink before they are shuffled.
+    """
+    points = _pieces(ads, t, whole_models).select(
+        *PACKED_KEYS, F.inline(F.arrays_zip("days", "prices")).alias("day", "price"))
     # A day lies in one calendar year, so the year changes no group; with it, Spark sees
     # that every cell is already in one partition.
-    return points.groupBy(*CELL_ID_KEYS, "year_of_day").agg(
-        F.sum("price").alias("price_sum"), F.count("price").alias("price_points"))
+    return points.groupBy(*PACKED_KEYS, "day").agg(
+        F.sum("price").alias("price_sum"), F.count("price").alias("price_points")).drop("year_of_day")
 
 
-def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
-    """Sum and count of non-NULL prices per cell, keyed by ids and label keys.
+def packed_totals(ads: DataFrame, t: Tables) -> DataFrame:
+    """``cell_totals`` as packed rows, whose prices never become rows of their own.
 
-    ``price_sum`` and ``price_points`` are exact, so cells can be merged later
-    (new rows, other batches) and re-averaged without rounding twice.
+    Both numbers are exact, so cells can be merged later (new rows, other batches) and
+    re-averaged without rounding twice.
     """
-    return yearly_cell_totals(ads, t).drop("year_of_day")
+    counted = F.transform("prices", lambda p: F.when(p.isNull(), 0).otherwise(1).cast("bigint"))
+    return summed_by_day(_pieces(ads, t, False).select(
+        *PACKED_KEYS, "days", F.col("prices").alias("price_sums"), counted.alias("price_points")), PACKED_KEYS)
 
 
 def attach_labels(totals: DataFrame, t: Tables) -> DataFrame:
-    """Join the six labels onto cell totals; unknown ids drop the cell."""
+    """Join the six labels onto cell totals, packed or not; unknown ids drop the cell."""
     make = t.dimension("make").select("make_id", F.col("name").alias("make")).distinct()
     model = t.dimension("model").select("model_id", F.col("name").alias("model")).distinct()
     km = t.dimension("km_class").select("km_class_id", F.col("name").alias("km_range")).distinct()
@@ -155,10 +203,10 @@ def attach_labels(totals: DataFrame, t: Tables) -> DataFrame:
             .join(fuel, "fuel_type_key", "inner"))
 
 
-def labelled_cell_totals(t: Tables, ads: DataFrame | None = None) -> DataFrame:
+def labelled_cell_totals(t: Tables, ads: DataFrame | None = None, whole_models: bool = False) -> DataFrame:
     """Cube keys with exact ``price_sum`` and ``price_points`` per cell."""
     ads = t.ads if ads is None else ads
-    return attach_labels(cell_totals(ads, t), t).select(*CUBE_KEYS, "price_sum", "price_points")
+    return attach_labels(cell_totals(ads, t, whole_models), t).select(*CUBE_KEYS, "price_sum", "price_points")
 
 
 def cube_from_totals(totals: DataFrame) -> DataFrame:
@@ -166,12 +214,13 @@ def cube_from_totals(totals: DataFrame) -> DataFrame:
     return totals.select(*CUBE_KEYS, rounded_ratio("price_sum", "price_points").alias("price"))
 
 
-def price_cube(t: Tables, make_id: int | None = None) -> DataFrame:
+def price_cube(t: Tables, make_id: int | None = None, whole_models: bool = False) -> DataFrame:
     """Mean price per day and combination of the twelve cube columns.
 
-    With ``make_id`` only that make's ads are read and its cube returned.
+    With ``make_id`` only that make's ads are read and its cube returned.  Jobs that
+    average the cube by model or day set ``whole_models`` (see ``cell_totals``).
     """
-    return cube_from_totals(labelled_cell_totals(t, _ads(t, make_id)))
+    return cube_from_totals(labelled_cell_totals(t, _ads(t, make_id), whole_models))
 
 
 #: The lookup and the ad column behind each label that a selection can name.

@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.operators.series import daily_mean, ordered_by_day
-from tasador.plans.cube import (ATTRIBUTE_COLUMNS, CELL_ID_KEYS, attach_labels, cube_from_totals,
-                                price_cube, yearly_cell_totals)
+from tasador.plans.cube import (ATTRIBUTE_COLUMNS, attach_labels, cube_from_totals, packed_totals,
+                                price_cube, summed_by_day, unpacked)
 from tasador.sources.schemas import CELL_TOTALS_SCHEMA, CUBE_SCHEMA
 from tasador.sources.store import PartitionedStore, utc_now
 from tasador.sources.tables import Tables
@@ -99,51 +99,32 @@ class CubeStore:
 
 # The incremental cube is stored in (make, period) parts so that new rows
 # rewrite only the periods they touch: part = make_id * PART_SPAN + period
-# index (0 for a NULL day; periods of PART_MONTHS months counted from 1900,
-# clipped into the span, which keeps every part inside its make's range).
-# A year suits tables of up to some terabytes per make and year; larger
-# tables can use shorter periods.
+# index (0 for a NULL day; calendar years counted from 1900, clipped into the
+# span, which keeps every part inside its make's range).
 PART_SPAN = 10_000
-PART_MONTHS = 12
 #
-# A stored row holds all days that one combination of attributes has in a part, so
-# that ids and labels are shuffled and written once a part instead of once a day.
-CELL_COLUMNS = ["day", "price_sum", "price_points"]
+# A stored row holds all cells that one combination of attributes has in a year, so
+# that ids and labels are shuffled and written once a year instead of once a day.
 CELL_PART_SCHEMA = T.StructType(
-    [f for f in CELL_TOTALS_SCHEMA.fields if f.name not in CELL_COLUMNS]
-    + [T.StructField("cells", T.ArrayType(T.StructType([CELL_TOTALS_SCHEMA[c] for c in CELL_COLUMNS]))),
-       T.StructField("cell_part", T.LongType())])
+    [f for f in CELL_TOTALS_SCHEMA.fields if f.name not in ("day", "price_sum", "price_points")]
+    + [T.StructField("days", T.ArrayType(T.DateType())), T.StructField("price_sums", T.ArrayType(T.LongType())),
+       T.StructField("price_points", T.ArrayType(T.LongType())), T.StructField("cell_part", T.LongType())])
 
 
-def cell_part(make_id: Column | str = "make_id", day: Column | str = "day") -> Column:
-    make_id = F.col(make_id) if isinstance(make_id, str) else make_id
-    day = F.col(day) if isinstance(day, str) else day
-    months = (F.year(day) - F.lit(1900)) * F.lit(12) + F.month(day) - F.lit(1)
-    period = F.floor(months / F.lit(PART_MONTHS)) + F.lit(1)
+def cell_part(make_id: str = "make_id", year_of_day: str = "year_of_day") -> Column:
+    period = F.col(year_of_day) - F.lit(1900) + F.lit(1)
     index = F.coalesce(F.least(F.greatest(period, F.lit(1)), F.lit(PART_SPAN - 1)), F.lit(0))
-    return make_id * F.lit(PART_SPAN) + index.cast(T.LongType())
+    return F.col(make_id) * F.lit(PART_SPAN) + index.cast(T.LongType())
 
 
 def part_make(part: int) -> int:
     return part // PART_SPAN
 
 
-def packed(totals: DataFrame, keys: list[str]) -> DataFrame:
-    """Cell totals as one row per ``keys``, with their days in ``cells``."""
-    return totals.groupBy(*keys).agg(F.collect_list(F.struct(*CELL_COLUMNS)).alias("cells"))
-
-
-def unpacked(rows: DataFrame) -> DataFrame:
-    """One row per cell from rows that hold several."""
-    return rows.select(*[c for c in rows.columns if c != "cells"], F.inline("cells"))
-
-
 def packed_cell_totals(t: Tables, ads: DataFrame | None = None) -> DataFrame:
     """The exact cell totals of some ads (default: all), packed as they are stored."""
-    totals = yearly_cell_totals(t.ads if ads is None else ads, t).withColumn("cell_part", cell_part())
-    # Spark finds the cells of a year in one partition already.
-    keys = [*[k for k in CELL_ID_KEYS if k != "day"], "year_of_day", "cell_part"]
-    return attach_labels(packed(totals, keys), t).select(*CELL_PART_SCHEMA.fieldNames())
+    totals = attach_labels(packed_totals(t.ads if ads is None else ads, t), t)
+    return totals.withColumn("cell_part", cell_part()).select(*CELL_PART_SCHEMA.fieldNames())
 
 
 class IncrementalCube:
@@ -161,41 +142,39 @@ class IncrementalCube:
     def state(self) -> dict:
         return self.store.state()
 
-    def _parts(self, df: DataFrame) -> list[int]:
-        return sorted(r["cell_part"] for r in df.select("cell_part").distinct().collect())
-
     def build(self, t: Tables, cutoff: datetime) -> None:
         """Start the store from the ad rows tracked at or before ``cutoff``."""
         # Kept as an instant, since sessions may run in different time zones.
         through = self.spark.range(1).select(F.unix_micros(F.lit(cutoff).cast("timestamp"))).first()[0]
         ads = t.ads.where(F.col("tracked_at") <= F.lit(cutoff))
-        totals = packed_cell_totals(t, ads).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self.store.write(totals, self._parts(totals),
-                             meta={"merged_through_micros": through, "untimed": []})
-        finally:
-            totals.unpersist()
+        build_id, rows = self.store.write_build(packed_cell_totals(t, ads))
+        self.store.commit([(p, build_id, n) for p, n in rows.items()], utc_now(),
+                          {"merged_through_micros": through, "untimed": []})
 
     def merge(self, delta: DataFrame, meta: dict) -> list[int]:
         """Add ``delta``, packed cell totals, into the stored cells of the parts it touches.
 
-        Old and new totals of one cell are summed (a union and one grouped
-        aggregate; NULL keys group like any value), and the touched parts are
-        published with ``meta`` in one commit.  Returns the touched makes.
+        The delta is computed once, into a build of its own.  Parts without stored rows
+        take it as it is; in the others, old and new totals of a cell are summed.  All
+        are published with ``meta`` in one commit.  Returns the touched makes.
         """
-        parts = self._parts(delta)
-        if not parts:
+        new_build, new_rows = self.store.write_build(delta)
+        if not new_rows:
             return []
         stored = self.store.manifest()
-        merged = delta
-        if any(p in stored and stored[p].rows for p in parts):
+        shared = sorted(p for p in new_rows if p in stored and stored[p].rows)
+        entries = {p: (p, new_build, n) for p, n in new_rows.items()}
+        if shared:
             places = [*ATTRIBUTE_COLUMNS, "cell_part"]
             partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            both = unpacked(self.store.read(parts).unionByName(delta).repartition(partitions, *places))
-            merged = packed(both.groupBy(*places, "day").agg(F.sum("price_sum").alias("price_sum"),
-                                                             F.sum("price_points").alias("price_points")), places)
-        self.store.write(merged, parts, meta=meta)
-        return sorted({part_make(p) for p in parts})
+            both = self.store.read(shared).unionByName(self.store.read_build(new_build, shared))
+            merged = summed_by_day(both.repartition(partitions, *places), places)
+            build_id, rows = self.store.write_build(merged.select(*CELL_PART_SCHEMA.fieldNames()))
+            entries |= {p: (p, build_id, n) for p, n in rows.items()}
+        self.store.commit(list(entries.values()), utc_now(), meta)
+        if len(shared) == len(new_rows):
+            self.store.remove_build(new_build)
+        return sorted({part_make(p) for p in new_rows})
 
     def make_parts(self, makes: list[int]) -> DataFrame:
         """The stored rows of some makes, one per attribute combination and part."""
@@ -234,12 +213,9 @@ class IncrementalCube:
         surplus.groupBy("row_hash").agg(F.count("*").alias("taken")).write.parquet(f"{self.untimed_root}/{name}")
         meta = {"merged_through_micros": max(through, latest or through), "untimed": [*merged, name]}
         ads = late.unionByName(surplus.select(*t.ads.columns))
-        # The delta is used twice (touched makes, then the merge): keep it.
-        delta = packed_cell_totals(t, ads).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            return self.merge(delta, meta)
+            return self.merge(packed_cell_totals(t, ads), meta)
         finally:
-            delta.unpersist()
             surplus.unpersist()
 
     def compact(self, retention_seconds: int = FRESH_SECONDS, now: datetime | None = None) -> list[str]:

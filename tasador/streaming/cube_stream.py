@@ -24,7 +24,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -131,13 +130,11 @@ def process_batch(stores: CubeStreamStores, lookups: Tables, outputs: tuple[str,
     meta = {"last_batch": batch_id}
     touched = None
     if {"cells", "series", "model_options"} & set(outputs):
-        delta = packed_cell_totals(t).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        delta = packed_cell_totals(t)
+        if _done(stores.cells.store, batch_id):
             touched = sorted(r["make_id"] for r in delta.select("make_id").distinct().collect())
-            if not _done(stores.cells.store, batch_id):
-                stores.cells.merge(delta, meta)
-        finally:
-            delta.unpersist()
+        else:
+            touched = stores.cells.merge(delta, meta)
     if touched:
         if "series" in outputs and not _done(stores.series, batch_id):
             cube = cube_from_totals(stores.cells.make_totals(touched))

@@ -6,6 +6,7 @@ from tasador.jobs.store import daily_price_series_from_store, materialized_cube
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.plans.cube import price_cube, selected_cube
 from tasador.plans.dashboard import all_selection_series, daily_price_series
+from tasador.plans.store import packed_cell_totals
 from tasador.sources.tables import load_tables
 
 
@@ -81,3 +82,7 @@ def test_a_fresh_store_answers_without_the_ads(spark, small_location, scratch):
     series = daily_price_series_from_store(spark, small_location, root=root)
     assert series.count() > 0
     assert not any("ad_tracker_history" in name for name in series.inputFiles())
+
+
+def test_stored_cell_totals_are_summed_without_opening_the_histories(spark, small_location):
+    assert "Generate inline" not in plan(packed_cell_totals(load_tables(spark, small_location)))
