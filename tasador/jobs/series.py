@@ -53,19 +53,19 @@ def make_dashboard_view(spark: SparkSession, location: str, make_name: str | Non
 
 
 def daily_price_series_by_model(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.series_by_model(price_cube(load_tables(spark, location)))
+    return dashboard.series_by_model(price_cube(load_tables(spark, location), whole_models=True))
 
 
 def price_band_by_model(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.band_by_model(price_cube(load_tables(spark, location)))
+    return dashboard.band_by_model(price_cube(load_tables(spark, location), whole_models=True))
 
 
 def smoothed_series_by_model(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.smoothed_by_model(price_cube(load_tables(spark, location)))
+    return dashboard.smoothed_by_model(price_cube(load_tables(spark, location), whole_models=True))
 
 
 def chart_data_by_model(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.write_chart_data(price_cube(load_tables(spark, location)))
+    return dashboard.write_chart_data(price_cube(load_tables(spark, location), whole_models=True))
 
 
 def all_selection_series(spark: SparkSession, location: str) -> DataFrame:
@@ -73,8 +73,8 @@ def all_selection_series(spark: SparkSession, location: str) -> DataFrame:
 
 
 def make_daily_price(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.make_daily_price(price_cube(load_tables(spark, location)))
+    return dashboard.make_daily_price(price_cube(load_tables(spark, location), whole_models=True))
 
 
 def overall_daily_price(spark: SparkSession, location: str) -> DataFrame:
-    return dashboard.overall_daily_price(price_cube(load_tables(spark, location)))
+    return dashboard.overall_daily_price(price_cube(load_tables(spark, location), whole_models=True))

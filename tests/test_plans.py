@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tasador.jobs.series import daily_price_series_by_model
 from tasador.jobs.store import daily_price_series_from_store, materialized_cube
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.plans.cube import price_cube, selected_cube
@@ -86,3 +87,9 @@ def test_a_fresh_store_answers_without_the_ads(spark, small_location, scratch):
 
 def test_stored_cell_totals_are_summed_without_opening_the_histories(spark, small_location):
     assert "Generate inline" not in plan(packed_cell_totals(load_tables(spark, small_location)))
+
+
+def test_the_cells_of_a_model_are_averaged_where_they_were_made(spark, small_location):
+    text = plan(daily_price_series_by_model(spark, small_location))
+    assert any("Exchange hashpartitioning(make_id" in x and "fuel_type_key" not in x and "year_of_day" in x
+               for x in text.splitlines())
