@@ -2,10 +2,11 @@
 
 ``fit_price_model`` learns log price from the cube's attributes with a
 regularized linear model in Spark ML: one-hot make, model, buckets,
-transmission and fuel plus the car's age.  Training runs on cube cells (a
+transmission and fuel plus the car's age.  Training is on cube cells (a
 cell's price is already a mean over its points, and implausible prices are
-left out), distributed by Spark ML's tree aggregation, and scoring is a
-plain column expression over every cell.
+left out).  Cells that differ in their day only have the same features, so
+least squares takes them as one row with their mean and number, which gives the
+same model.  For the same reason an estimate is made once for all of them.
 
 ``forecast_by_model`` fits a least-squares trend line to the last weeks of
 every model's daily series using only sums (n, Σt, Σy, Σty, Σt²), so it is one
@@ -14,6 +15,7 @@ grouped aggregate with no per-series Python, and extends it day by day.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -21,7 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tasador.functions.numeric import rounded_ratio
+from tasador.plans.cube import attach_labels, packed_totals, price_cube, unpacked
 from tasador.plans.quality import MIN_PLAUSIBLE_PRICE
+from tasador.sources.schemas import CUBE_KEYS
+from tasador.sources.tables import Tables
 
 CATEGORICAL = ["make_id", "model_id", "km_class_id", "hp_class_id", "transmission_type",
                "fuel_type"]
@@ -42,7 +48,7 @@ def model_features(cells: DataFrame) -> DataFrame:
     )
 
 
-def _pipeline() -> Pipeline:
+def _pipeline(regularization: float) -> Pipeline:
     indexers = [StringIndexer(inputCol=f"{c}_text", outputCol=f"{c}_index", handleInvalid="keep")
                 for c in CATEGORICAL]
     encoder = OneHotEncoder(inputCols=[f"{c}_index" for c in CATEGORICAL],
@@ -52,8 +58,8 @@ def _pipeline() -> Pipeline:
         inputCols=[f"{c}_vector" for c in CATEGORICAL] + ["age", "year_missing"],
         outputCol="features")
     regression = LinearRegression(featuresCol="features", labelCol="log_price",
-                                  predictionCol="log_estimate", regParam=REGULARIZATION,
-                                  elasticNetParam=0.0)
+                                  predictionCol="log_estimate", weightCol="cells",
+                                  regParam=regularization, elasticNetParam=0.0)
     return Pipeline(stages=[*indexers, encoder, assembler, regression])
 
 
@@ -64,11 +70,34 @@ def training_cells(cube: DataFrame) -> DataFrame:
 
 
 def fit_price_model(cube: DataFrame) -> PipelineModel:
-    return _pipeline().fit(training_cells(cube))
+    features = [f"{c}_text" for c in CATEGORICAL] + ["age", "year_missing"]
+    log = F.col("log_price")
+    rows = (training_cells(cube).groupBy(*features)
+            .agg(F.count("*").cast("double").alias("cells"), F.avg(log).alias("log_price"),
+                 F.avg(log * log).alias("log_square"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        return _pipeline(REGULARIZATION * _spread_kept(rows)).fit(rows)
+    finally:
+        rows.unpersist()
+
+
+def _spread_kept(rows: DataFrame) -> float:
+    """Standard deviation of the rows' mean log prices over that of their cells' log prices.
+
+    Spark divides the regularization by the standard deviation of what it fits, which is
+    smaller for means.
+    """
+    mean = lambda c: F.sum(F.col("cells") * c) / F.sum("cells")
+    m, means, cells = rows.agg(mean(F.col("log_price")), mean(F.col("log_price") * F.col("log_price")),
+                               mean(F.col("log_square"))).first()
+    if m is None or cells <= m * m:
+        return 1.0
+    return (max(0.0, means - m * m) / (cells - m * m)) ** 0.5
 
 
 def score_cells(model: PipelineModel, cube: DataFrame) -> DataFrame:
-    """Every cube cell with ``estimated_price`` (euros) from the model."""
+    """Every row, a cube cell or several packed ones, with ``estimated_price`` (euros) from the model."""
     scored = model.transform(model_features(cube))
     return scored.select(*cube.columns,
                          F.round(F.exp("log_estimate"), 0).cast(T.LongType()).alias("estimated_price"))
@@ -82,9 +111,11 @@ def split_for_evaluation(cube: DataFrame, held_out: float = 0.2, seed: int = 7):
     return cube.where(~test), cube.where(test)
 
 
-def price_estimates(cube: DataFrame) -> DataFrame:
-    """Fit on the cells and score every cell."""
-    return score_cells(fit_price_model(cube), cube)
+def price_estimates(t: Tables) -> DataFrame:
+    """Fit on the cube's cells and score every cell."""
+    model = fit_price_model(price_cube(t))
+    scored = unpacked(score_cells(model, attach_labels(packed_totals(t.ads, t), t)))
+    return scored.select(*CUBE_KEYS, rounded_ratio("price_sum", "price_points").alias("price"), "estimated_price")
 
 
 # Forecast settings: a day counts half as much as one HALF_LIFE_DAYS later, and

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tasador.plans.cube import price_cube
 from tasador.plans.dashboard import series_by_model
-from tasador.plans.estimates import (fit_price_model, forecast_by_model, score_cells,
-                                     split_for_evaluation)
+from tasador.plans.estimates import (CATEGORICAL, fit_price_model, forecast_by_model, score_cells,
+                                     split_for_evaluation, training_cells)
 from tasador.plans.sampling import sampled_series_by_model
 from tasador.sources.tables import load_tables
 
@@ -50,3 +50,11 @@ def test_full_sample_equals_the_series(edge):
         {tuple(r) for r in exact.collect()}
     half = sampled_series_by_model(edge, 0.5).collect()
     assert all(r.sample_fraction == 0.5 and r.cells >= 1 for r in half)
+
+
+def test_price_model_is_fitted_on_one_row_per_attribute_combination(spark, small_location):
+    cube = price_cube(load_tables(spark, small_location))
+    used = training_cells(cube)
+    features = [*[f"{c}_text" for c in CATEGORICAL], "age", "year_missing"]
+    model = fit_price_model(cube)
+    assert model.stages[-1].summary.numInstances == used.select(*features).distinct().count() < used.count()
