@@ -100,6 +100,8 @@ def label_names(t: Tables, name: str, id_col: str, label: str) -> DataFrame:
 # What a packed row stands for: one combination of attributes in one calendar year.
 PACKED_KEYS = ["make_id", "model_id", "year", "km_class_id", "hp_class_id",
                "transmission_type_key", "fuel_type_key", "year_of_day"]
+# Those that place all cells of a model and year in one task.
+MODEL_YEAR = ["make_id", "model_id", "year_of_day"]
 # Its cells, as arrays of the same length.
 PACKED_CELLS = ["days", "price_sums", "price_points"]
 
@@ -147,8 +149,8 @@ def unpacked(rows: DataFrame) -> DataFrame:
                        F.inline(F.arrays_zip(*PACKED_CELLS)).alias("day", "price_sum", "price_points"))
 
 
-def _pieces(ads: DataFrame, t: Tables, whole_models: bool) -> DataFrame:
-    """The ads' years of prices, those of a cell in one partition."""
+def _pieces(ads: DataFrame, t: Tables, places: list[str]) -> DataFrame:
+    """The ads' years of prices, shuffled by ``places``, which are some of the packed keys."""
     keyed = (ads
              .join(label_keys(t, "transmission_type", "transmission_type_id", "transmission_type"),
                    "transmission_type_id", "inner")
@@ -157,17 +159,12 @@ def _pieces(ads: DataFrame, t: Tables, whole_models: bool) -> DataFrame:
     # The number is given, since Spark would otherwise merge partitions by their packed size,
     # and opened histories take many times as much memory.
     partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
-    places = ["make_id", "model_id", "year_of_day"] if whole_models else PACKED_KEYS
     return packed_years(keyed, PACKED_KEYS[:-1]).repartition(partitions, *places)
 
 
-def cell_totals(ads: DataFrame, t: Tables, whole_models: bool = False) -> DataFrame:
-    """Sum and count of non-NULL prices per cell, keyed by ids and label keys.
-
-    With ``whole_models`` all cells of a model and year come from one task, so that
-    means over them shrink before they are shuffled.
-    """
-    points = _pieces(ads, t, whole_models).select(
+def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
+    """Sum and count of non-NULL prices per cell, keyed by ids and label keys."""
+    points = _pieces(ads, t, PACKED_KEYS).select(
         *PACKED_KEYS, F.inline(F.arrays_zip("days", "prices")).alias("day", "price"))
     # A day lies in one calendar year, so the year changes no group; with it, Spark sees
     # that every cell is already in one partition.
@@ -175,14 +172,15 @@ def cell_totals(ads: DataFrame, t: Tables, whole_models: bool = False) -> DataFr
         F.sum("price").alias("price_sum"), F.count("price").alias("price_points")).drop("year_of_day")
 
 
-def packed_totals(ads: DataFrame, t: Tables) -> DataFrame:
+def packed_totals(ads: DataFrame, t: Tables, places: list[str] = PACKED_KEYS) -> DataFrame:
     """``cell_totals`` as packed rows, whose prices never become rows of their own.
 
     Both numbers are exact, so cells can be merged later (new rows, other batches) and
-    re-averaged without rounding twice.
+    re-averaged without rounding twice.  Rows that agree in ``places`` come from one task,
+    which holds them packed, however many cells they have.
     """
     counted = F.transform("prices", lambda p: F.when(p.isNull(), 0).otherwise(1).cast("bigint"))
-    return summed_by_day(_pieces(ads, t, False).select(
+    return summed_by_day(_pieces(ads, t, places).select(
         *PACKED_KEYS, "days", F.col("prices").alias("price_sums"), counted.alias("price_points")), PACKED_KEYS)
 
 
@@ -204,9 +202,16 @@ def attach_labels(totals: DataFrame, t: Tables) -> DataFrame:
 
 
 def labelled_cell_totals(t: Tables, ads: DataFrame | None = None, whole_models: bool = False) -> DataFrame:
-    """Cube keys with exact ``price_sum`` and ``price_points`` per cell."""
+    """Cube keys with exact ``price_sum`` and ``price_points`` per cell.
+
+    With ``whole_models`` all cells of a model and year come from one task, so that
+    means over them shrink before they are shuffled.  A common model has more cells than
+    a task can hold, so they are opened only once they are summed and labelled.
+    """
     ads = t.ads if ads is None else ads
-    return attach_labels(cell_totals(ads, t, whole_models), t).select(*CUBE_KEYS, "price_sum", "price_points")
+    totals = (unpacked(attach_labels(packed_totals(ads, t, MODEL_YEAR), t)) if whole_models
+              else attach_labels(cell_totals(ads, t), t))
+    return totals.select(*CUBE_KEYS, "price_sum", "price_points")
 
 
 def cube_from_totals(totals: DataFrame) -> DataFrame:
@@ -218,7 +223,7 @@ def price_cube(t: Tables, make_id: int | None = None, whole_models: bool = False
     """Mean price per day and combination of the twelve cube columns.
 
     With ``make_id`` only that make's ads are read and its cube returned.  Jobs that
-    average the cube by model or day set ``whole_models`` (see ``cell_totals``).
+    average the cube by model or day set ``whole_models`` (see ``labelled_cell_totals``).
     """
     return cube_from_totals(labelled_cell_totals(t, _ads(t, make_id), whole_models))
 
@@ -271,7 +276,7 @@ def model_cells(t: Tables) -> DataFrame:
 
 
 def _model_cells(ads: DataFrame, t: Tables, keys: list[str]) -> DataFrame:
-    totals = cell_totals(ads, t)
+    totals = packed_totals(ads, t)
     km = t.dimension("km_class").select("km_class_id", F.col("name").alias("km_range")).distinct()
     hp = t.dimension("hp_class").select("hp_class_id", F.col("name").alias("hp_range")).distinct()
     trans = label_names(t, "transmission_type", "transmission_type_id", "transmission_type")
@@ -281,4 +286,4 @@ def _model_cells(ads: DataFrame, t: Tables, keys: list[str]) -> DataFrame:
                 .join(hp, "hp_class_id", "inner")
                 .join(trans, "transmission_type_key", "inner")
                 .join(fuel, "fuel_type_key", "inner"))
-    return labelled.select(*keys, rounded_ratio("price_sum", "price_points").alias("price"))
+    return unpacked(labelled).select(*keys, rounded_ratio("price_sum", "price_points").alias("price"))

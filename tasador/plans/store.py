@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.operators.series import daily_mean, ordered_by_day
-from tasador.plans.cube import (ATTRIBUTE_COLUMNS, attach_labels, cube_from_totals, packed_totals,
-                                price_cube, summed_by_day, unpacked)
+from tasador.plans.cube import (ATTRIBUTE_COLUMNS, MODEL_YEAR, attach_labels, cube_from_totals,
+                                packed_totals, summed_by_day, unpacked)
 from tasador.sources.schemas import CELL_TOTALS_SCHEMA, CUBE_SCHEMA
 from tasador.sources.store import PartitionedStore, utc_now
 from tasador.sources.tables import Tables
@@ -43,6 +43,16 @@ def make_ids(t: Tables) -> list[int]:
             t.make.select("make_id").where(F.col("make_id").isNotNull()).distinct().collect()]
 
 
+def cube_in_order(t: Tables, ads: DataFrame) -> DataFrame:
+    """The cube of some ads, each model in one task and in the order in which it is stored.
+
+    The years of a combination are sorted before their days are opened, as cells take
+    many times the room.
+    """
+    packed = attach_labels(packed_totals(ads, t, ["make_id", "model_id"]), t)
+    return cube_from_totals(unpacked(packed.sortWithinPartitions("make_id", "model", "year_of_day")))
+
+
 class CubeStore:
     """The price cube stored by make with per-make build times."""
 
@@ -71,9 +81,9 @@ class CubeStore:
         requested = [make_id] if make_id is not None else sorted(set(make_ids(t)) | known)
         rebuild = requested if force else self.stale_makes(requested, now)
         if rebuild:
-            cube = price_cube(t) if make_id is None and len(rebuild) == len(requested) \
-                else price_cube(t).where(F.col("make_id").isin(rebuild))
-            self.store.write(cube, rebuild, built_at=now)
+            ads = t.ads if make_id is None and len(rebuild) == len(requested) \
+                else t.ads.where(F.col("make_id").isin(rebuild))
+            self.store.write(cube_in_order(t, ads), rebuild, built_at=now, in_order=True)
         return self.read()
 
     def refresh(self, t: Tables, now: datetime | None = None) -> DataFrame:
@@ -122,8 +132,8 @@ def part_make(part: int) -> int:
 
 
 def packed_cell_totals(t: Tables, ads: DataFrame | None = None) -> DataFrame:
-    """The exact cell totals of some ads (default: all), packed as they are stored."""
-    totals = attach_labels(packed_totals(t.ads if ads is None else ads, t), t)
+    """The exact cell totals of some ads (default: all), packed and placed as they are stored."""
+    totals = attach_labels(packed_totals(t.ads if ads is None else ads, t, MODEL_YEAR), t)
     return totals.withColumn("cell_part", cell_part()).select(*CELL_PART_SCHEMA.fieldNames())
 
 
@@ -147,7 +157,7 @@ class IncrementalCube:
         # Kept as an instant, since sessions may run in different time zones.
         through = self.spark.range(1).select(F.unix_micros(F.lit(cutoff).cast("timestamp"))).first()[0]
         ads = t.ads.where(F.col("tracked_at") <= F.lit(cutoff))
-        build_id, rows = self.store.write_build(packed_cell_totals(t, ads))
+        build_id, rows = self.store.write_build(packed_cell_totals(t, ads), placed=True)
         self.store.commit([(p, build_id, n) for p, n in rows.items()], utc_now(),
                           {"merged_through_micros": through, "untimed": []})
 
@@ -158,18 +168,18 @@ class IncrementalCube:
         take it as it is; in the others, old and new totals of a cell are summed.  All
         are published with ``meta`` in one commit.  Returns the touched makes.
         """
-        new_build, new_rows = self.store.write_build(delta)
+        new_build, new_rows = self.store.write_build(delta, placed=True)
         if not new_rows:
             return []
         stored = self.store.manifest()
         shared = sorted(p for p in new_rows if p in stored and stored[p].rows)
         entries = {p: (p, new_build, n) for p, n in new_rows.items()}
         if shared:
-            places = [*ATTRIBUTE_COLUMNS, "cell_part"]
             partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             both = self.store.read(shared).unionByName(self.store.read_build(new_build, shared))
-            merged = summed_by_day(both.repartition(partitions, *places), places)
-            build_id, rows = self.store.write_build(merged.select(*CELL_PART_SCHEMA.fieldNames()))
+            merged = summed_by_day(both.repartition(partitions, "make_id", "model_id", "cell_part"),
+                                   [*ATTRIBUTE_COLUMNS, "cell_part"])
+            build_id, rows = self.store.write_build(merged.select(*CELL_PART_SCHEMA.fieldNames()), placed=True)
             entries |= {p: (p, build_id, n) for p, n in rows.items()}
         self.store.commit(list(entries.values()), utc_now(), meta)
         if len(shared) == len(new_rows):

@@ -5,9 +5,9 @@ from __future__ import annotations
 from tasador.jobs.series import daily_price_series_by_model
 from tasador.jobs.store import daily_price_series_from_store, materialized_cube
 from tasador.operators.selection import Selection, cascade_filter
-from tasador.plans.cube import price_cube, selected_cube
+from tasador.plans.cube import model_cells, price_cube, selected_cube
 from tasador.plans.dashboard import all_selection_series, daily_price_series
-from tasador.plans.store import packed_cell_totals
+from tasador.plans.store import cube_in_order, packed_cell_totals
 from tasador.sources.tables import load_tables
 
 
@@ -93,3 +93,20 @@ def test_the_cells_of_a_model_are_averaged_where_they_were_made(spark, small_loc
     text = plan(daily_price_series_by_model(spark, small_location))
     assert any("Exchange hashpartitioning(make_id" in x and "fuel_type_key" not in x and "year_of_day" in x
                for x in text.splitlines())
+
+
+def test_stored_cells_are_opened_after_they_are_placed_and_sorted(edge):
+    lines = plan(cube_in_order(edge, edge.ads)).splitlines()
+    opened = next(i for i, x in enumerate(lines) if "Generate inline" in x)
+    assert not any("Exchange hashpartitioning" in x or "Sort [" in x for x in lines[:opened])
+    assert any("Sort [make_id" in x for x in lines[opened:])
+
+
+def test_cells_of_series_and_of_all_models_are_summed_packed(edge):
+    for cells in (price_cube(edge, whole_models=True), model_cells(edge)):
+        assert "partial_sum(price" not in plan(cells)
+
+
+def test_late_rows_are_placed_by_model_and_year_as_they_are_stored(edge):
+    shuffles = [x for x in plan(packed_cell_totals(edge)).splitlines() if "Exchange hashpartitioning(" in x and "year_of_day" in x]
+    assert len(shuffles) == 1 and "fuel_type_key" not in shuffles[0]

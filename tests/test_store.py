@@ -189,7 +189,7 @@ def test_a_stopped_compaction_changes_nothing_and_is_finished(two_years, merged_
     def stop(*_):
         raise RuntimeError("stopped")
 
-    for step in ("_write_build", "publish"):
+    for step in ("write_build", "publish"):
         with monkeypatch.context() as patched:
             patched.setattr(cube.store, step, stop)
             with pytest.raises(RuntimeError):
