@@ -110,7 +110,7 @@ def filter_by_ids_job(spark: SparkSession, location: str, make_id: int | None =
 def filter_by_attributes_job(spark: SparkSession, location: str,
                              selection: Selection | None = None) -> DataFrame:
     t = load_tables(spark, location)
-    cube = cube_plans.price_cube(t)
+    cube = cube_plans.price_cube(t, whole_models=True)
     if selection is None:
         selection = Selection(year=most_frequent_year(cube))
     return filter_by_attributes(cube, selection)
