@@ -108,14 +108,14 @@ def opening_selection(t: Tables, depth: int = 1, make_id: int | None = None,
 
     With a stored ``cube`` the ads are not read."""
     if make_id is None:
-        make_id = busiest_make_by_cells(price_cube(t, whole_models=True) if cube is None else cube)
+        make_id = busiest_make_by_cells(price_cube(t) if cube is None else cube)
     selection = Selection(make_id=make_id)
     if depth <= 0 or make_id is None:
         return selection
     # A stored cube is read again for each level; one made from the ads is kept meanwhile,
     # with only the columns that the choices need.
     needed = [c for level in LEVELS[:depth] for c in (level, LEVEL_SORT_ID.get(level)) if c]
-    make_cube = (price_cube(t, make_id, whole_models=True).select("make_id", *needed)
+    make_cube = (price_cube(t, make_id).select("make_id", *needed)
                  .persist(StorageLevel.MEMORY_AND_DISK) if cube is None
                  else cube.where(F.col("make_id") == F.lit(make_id)))
     try:
