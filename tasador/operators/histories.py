@@ -29,12 +29,20 @@ def pooled(history: str = "price_history") -> Column:
     return F.flatten(F.collect_set(history))
 
 
+def once_a_day(ordered: Column, day: str) -> Column:
+    """Whether an array sorted by ``day`` has one element per day and none without a day.
+
+    Most histories are like that, and then no element needs a look of its own.
+    """
+    return F.coalesce(F.get(ordered, F.lit(0))[day].isNotNull()
+                      & (F.size(F.array_distinct(ordered[day])) == F.size(ordered)), F.lit(False))
+
+
 def daily_prices(points: Column) -> Column:
     """One element per known day, in order: the highest price of the day, or null if it has none."""
-    dated = F.array_sort(F.filter(points, lambda x: x["d"].isNotNull()))
-    # Within a day null comes first and the highest price last.
-    return bound(dated, lambda a: F.filter(
-        a, lambda x, i: ~F.coalesce(F.get(a, i + 1)["d"] == x["d"], F.lit(False))))
+    # Missing days come first; within a day null comes first and the highest price last.
+    return bound(F.sort_array(points), lambda a: F.when(once_a_day(a, "d"), a).otherwise(F.filter(
+        a, lambda x, i: x["d"].isNotNull() & ~F.coalesce(F.get(a, i + 1)["d"] == x["d"], F.lit(False)))))
 
 
 def priced(days: Column) -> Column:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tasador.functions.numeric import rounded_mean, rounded_ratio
 from tasador.operators.explode import price_points
-from tasador.operators.histories import bound
+from tasador.operators.histories import bound, once_a_day
 from tasador.operators.lookups import with_all_labels
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.sources.schemas import CUBE_KEYS
@@ -100,18 +100,29 @@ def label_names(t: Tables, name: str, id_col: str, label: str) -> DataFrame:
 # What a packed row stands for: one combination of attributes in one calendar year.
 PACKED_KEYS = ["make_id", "model_id", "year", "km_class_id", "hp_class_id",
                "transmission_type_key", "fuel_type_key", "year_of_day"]
-# Those that place all cells of a model and year in one task.
-MODEL_YEAR = ["make_id", "model_id", "year_of_day"]
+# Those that place a model's cars of one age in one task, a calendar year at a time.
+# All cars of a common model have more prices than one task can sum in memory.
+MODEL_YEAR = ["make_id", "model_id", "year", "year_of_day"]
+# The same for tables stored by make: a task then writes the files of few makes.
+MAKE_YEAR = ["make_id", "year", "year_of_day"]
 # Its cells, as arrays of the same length.
 PACKED_CELLS = ["days", "price_sums", "price_points"]
+# So many prices are summed in memory at a time.
+POINTS_PER_TASK = 1_000_000
 
 
 def packed_years(ads: DataFrame, keep: list[str]) -> DataFrame:
     """One row per ad and calendar year of its points: ``keep``, ``year_of_day`` (NULL
     for points without a day), and the year's ``days`` and ``prices`` as arrays."""
-    years = F.array_distinct(F.transform("price_history", lambda x: F.year(x["d"])))
-    pieces = ads.select(*keep, "price_history", F.explode(years).alias("year_of_day"))
-    points = F.filter("price_history", lambda x: F.year(x["d"]).eqNullSafe(F.col("year_of_day")))
+    # Missing days come first, so most histories are seen to lie in one year without a look at each day.
+    days = F.sort_array("price_history.d")
+    first, last = F.year(F.get(days, F.lit(0))), F.year(F.try_element_at(days, F.lit(-1)))
+    years = F.when(first == last, F.array(first)).otherwise(
+        F.array_distinct(F.transform("price_history", lambda x: F.year(x["d"]))))
+    pieces = (ads.select(*keep, "price_history", years.alias("years"))
+                 .select(*keep, "price_history", (F.size("years") == 1).alias("whole"), F.explode("years").alias("year_of_day")))
+    points = F.when(F.col("whole"), F.col("price_history")).otherwise(
+        F.filter("price_history", lambda x: F.year(x["d"]).eqNullSafe(F.col("year_of_day"))))
     return (pieces.select(*keep, "year_of_day", points.alias("points"))
                   .select(*keep, "year_of_day", F.col("points.d").alias("days"), F.col("points.p").alias("prices")))
 
@@ -132,7 +143,7 @@ def _one_per_day(elements: Column) -> Column:
         return bound(firsts, lambda f: F.transform(
             f, lambda first, k: added(a, first, F.coalesce(F.get(f, k + 1), F.size(a)))))
 
-    return bound(F.array_sort(elements), merged)
+    return bound(F.sort_array(elements), lambda a: F.when(once_a_day(a, "days"), a).otherwise(merged(a)))
 
 
 def summed_by_day(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -149,7 +160,13 @@ def unpacked(rows: DataFrame) -> DataFrame:
                        F.inline(F.arrays_zip(*PACKED_CELLS)).alias("day", "price_sum", "price_points"))
 
 
-def _pieces(ads: DataFrame, t: Tables, places: list[str]) -> DataFrame:
+def tasks_for(rows: DataFrame, days: str = "price_history.d") -> int:
+    """How many tasks sum the prices of ``rows`` within memory: more than usual for a large table."""
+    points = rows.agg(F.sum(F.size(days))).first()[0] or 0
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), points // POINTS_PER_TASK)
+
+
+def _pieces(ads: DataFrame, t: Tables, places: list[str], partitions: int) -> DataFrame:
     """The ads' years of prices, shuffled by ``places``, which are some of the packed keys."""
     keyed = (ads
              .join(label_keys(t, "transmission_type", "transmission_type_id", "transmission_type"),
@@ -158,13 +175,13 @@ def _pieces(ads: DataFrame, t: Tables, places: list[str]) -> DataFrame:
              .withColumnRenamed("year_manufactured", "year"))
     # The number is given, since Spark would otherwise merge partitions by their packed size,
     # and opened histories take many times as much memory.
-    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
     return packed_years(keyed, PACKED_KEYS[:-1]).repartition(partitions, *places)
 
 
 def cell_totals(ads: DataFrame, t: Tables) -> DataFrame:
     """Sum and count of non-NULL prices per cell, keyed by ids and label keys."""
-    points = _pieces(ads, t, PACKED_KEYS).select(
+    partitions = int(t.spark.conf.get("spark.sql.shuffle.partitions"))
+    points = _pieces(ads, t, PACKED_KEYS, partitions).select(
         *PACKED_KEYS, F.inline(F.arrays_zip("days", "prices")).alias("day", "price"))
     # A day lies in one calendar year, so the year changes no group; with it, Spark sees
     # that every cell is already in one partition.
@@ -180,7 +197,7 @@ def packed_totals(ads: DataFrame, t: Tables, places: list[str] = PACKED_KEYS) ->
     which holds them packed, however many cells they have.
     """
     counted = F.transform("prices", lambda p: F.when(p.isNull(), 0).otherwise(1).cast("bigint"))
-    return summed_by_day(_pieces(ads, t, places).select(
+    return summed_by_day(_pieces(ads, t, places, tasks_for(ads)).select(
         *PACKED_KEYS, "days", F.col("prices").alias("price_sums"), counted.alias("price_points")), PACKED_KEYS)
 
 
@@ -204,9 +221,9 @@ def attach_labels(totals: DataFrame, t: Tables) -> DataFrame:
 def labelled_cell_totals(t: Tables, ads: DataFrame | None = None, whole_models: bool = False) -> DataFrame:
     """Cube keys with exact ``price_sum`` and ``price_points`` per cell.
 
-    With ``whole_models`` all cells of a model and year come from one task, so that
-    means over them shrink before they are shuffled.  A common model has more cells than
-    a task can hold, so they are opened only once they are summed and labelled.
+    With ``whole_models`` all cells of a model's cars of one age come from one task, a
+    calendar year at a time, so that means over them shrink before they are shuffled.
+    They are opened only once they are summed and labelled.
     """
     ads = t.ads if ads is None else ads
     totals = (unpacked(attach_labels(packed_totals(ads, t, MODEL_YEAR), t)) if whole_models

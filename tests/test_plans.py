@@ -5,6 +5,7 @@ from __future__ import annotations
 from tasador.jobs.series import daily_price_series_by_model
 from tasador.jobs.store import daily_price_series_from_store, materialized_cube
 from tasador.operators.selection import Selection, cascade_filter
+from tasador.plans import cube as cube_plans
 from tasador.plans.cube import model_cells, price_cube, selected_cube
 from tasador.plans.dashboard import all_selection_series, daily_price_series
 from tasador.plans.store import cube_in_order, packed_cell_totals
@@ -110,3 +111,15 @@ def test_cells_of_series_and_of_all_models_are_summed_packed(edge):
 def test_late_rows_are_placed_by_model_and_year_as_they_are_stored(edge):
     shuffles = [x for x in plan(packed_cell_totals(edge)).splitlines() if "Exchange hashpartitioning(" in x and "year_of_day" in x]
     assert len(shuffles) == 1 and "fuel_type_key" not in shuffles[0]
+
+
+def test_a_larger_table_is_summed_in_more_tasks(edge, monkeypatch):
+    monkeypatch.setattr(cube_plans, "POINTS_PER_TASK", 1)
+    points = sum(len(r.price_history or []) for r in edge.ads.collect())
+    assert points > 4
+    assert f", {points}), REPARTITION_BY_NUM" in plan(price_cube(edge, whole_models=True))
+
+
+def test_a_common_model_is_summed_in_several_tasks(edge):
+    assert any("Exchange hashpartitioning(make_id" in x and " year#" in x and "year_of_day" in x
+               for x in plan(price_cube(edge, whole_models=True)).splitlines())
