@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from tasador.jobs.market import depreciation_by_model
 from tasador.jobs.series import daily_price_series_by_model
 from tasador.jobs.store import daily_price_series_from_store, materialized_cube
 from tasador.operators.selection import Selection, cascade_filter
@@ -123,3 +124,7 @@ def test_a_larger_table_is_summed_in_more_tasks(edge, monkeypatch):
 def test_a_common_model_is_summed_in_several_tasks(edge):
     assert any("Exchange hashpartitioning(make_id" in x and " year#" in x and "year_of_day" in x
                for x in plan(price_cube(edge, whole_models=True)).splitlines())
+
+
+def test_cells_are_averaged_by_age_where_they_were_made(spark, small_location):
+    assert "partial_sum(price" not in plan(depreciation_by_model(spark, small_location))
