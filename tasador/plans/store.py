@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 
 from tasador.operators.selection import Selection, cascade_filter
 from tasador.operators.series import daily_mean, ordered_by_day
-from tasador.plans.cube import (ATTRIBUTE_COLUMNS, MODEL_YEAR, attach_labels, cube_from_totals,
-                                packed_totals, summed_by_day, unpacked)
+from tasador.plans.cube import (ATTRIBUTE_COLUMNS, MAKE_YEAR, attach_labels, cube_from_totals,
+                                packed_totals, summed_by_day, tasks_for, unpacked)
 from tasador.sources.schemas import CELL_TOTALS_SCHEMA, CUBE_SCHEMA
 from tasador.sources.store import PartitionedStore, utc_now
 from tasador.sources.tables import Tables
@@ -44,12 +44,12 @@ def make_ids(t: Tables) -> list[int]:
 
 
 def cube_in_order(t: Tables, ads: DataFrame) -> DataFrame:
-    """The cube of some ads, each model in one task and in the order in which it is stored.
+    """The cube of some ads, few makes to a task and in the order in which it is stored.
 
     The years of a combination are sorted before their days are opened, as cells take
     many times the room.
     """
-    packed = attach_labels(packed_totals(ads, t, ["make_id", "model_id"]), t)
+    packed = attach_labels(packed_totals(ads, t, MAKE_YEAR), t)
     return cube_from_totals(unpacked(packed.sortWithinPartitions("make_id", "model", "year_of_day")))
 
 
@@ -133,7 +133,7 @@ def part_make(part: int) -> int:
 
 def packed_cell_totals(t: Tables, ads: DataFrame | None = None) -> DataFrame:
     """The exact cell totals of some ads (default: all), packed and placed as they are stored."""
-    totals = attach_labels(packed_totals(t.ads if ads is None else ads, t, MODEL_YEAR), t)
+    totals = attach_labels(packed_totals(t.ads if ads is None else ads, t, MAKE_YEAR), t)
     return totals.withColumn("cell_part", cell_part()).select(*CELL_PART_SCHEMA.fieldNames())
 
 
@@ -175,9 +175,8 @@ class IncrementalCube:
         shared = sorted(p for p in new_rows if p in stored and stored[p].rows)
         entries = {p: (p, new_build, n) for p, n in new_rows.items()}
         if shared:
-            partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             both = self.store.read(shared).unionByName(self.store.read_build(new_build, shared))
-            merged = summed_by_day(both.repartition(partitions, "make_id", "model_id", "cell_part"),
+            merged = summed_by_day(both.repartition(tasks_for(both, "days"), "make_id", "year", "cell_part"),
                                    [*ATTRIBUTE_COLUMNS, "cell_part"])
             build_id, rows = self.store.write_build(merged.select(*CELL_PART_SCHEMA.fieldNames()), placed=True)
             entries |= {p: (p, build_id, n) for p, n in rows.items()}
